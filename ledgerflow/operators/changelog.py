@@ -41,21 +41,25 @@ def current_table(changes: DataFrame, *, until: Column | None = None, **cols) ->
 
 def with_neighbours(changes: DataFrame, *, key: str = "key", ts: str = "ts",
                     change_id: str = "change_id", value: str = "value",
+                    previous: bool = True, following: bool = True,
                     bucket_width_us: int = HOUR_US) -> DataFrame:
-    """Each change with the ts of the key's next change and whether the previous one deleted.
+    """Each change with facts about the key's neighbouring changes in arrival order.
 
-    Adds ``next_ts`` (null for the key's last change) and ``prev_deleted``
-    (null for the key's first change). Scans run per (key, hour), so a key
-    with a long history is spread over tasks.
+    ``previous`` adds ``prev_deleted`` (null for the key's first change);
+    ``following`` adds ``next_ts`` (null for its last change). Expects one
+    row per change and non-null keys. The scans run per (key, hour), so a
+    key with a long history is spread over tasks.
     """
-    base = (changes.where(F.col(key).isNotNull())
-            .withColumn("_del", F.when(F.col(value).isNull(), F.lit(True)).otherwise(F.lit(False))))
     order = [ts, change_id]
-    prev = keyed_prefix(base.withColumn("_me", F.struct(F.col("_del").alias("deleted"))),
-                        key, order, time_bucket(ts, bucket_width_us),
-                        [Measure("_prev", "last", "_me")], inclusive=False)
-    nxt = keyed_prefix(prev.withColumn("_at", F.col(ts)), key, order,
-                       time_bucket(ts, bucket_width_us),
-                       [Measure("next_ts", "last", "_at")], inclusive=False, descending=True)
-    return (nxt.withColumn("prev_deleted", F.col("_prev.deleted"))
-            .drop("_prev", "_me", "_at", "_del"))
+    out = changes
+    if previous:
+        me = F.struct(F.col(value).isNull().alias("deleted"))
+        out = keyed_prefix(out.withColumn("_me", me), key, order, time_bucket(ts, bucket_width_us),
+                           [Measure("_prev", "last", "_me")], inclusive=False)
+        out = out.withColumn("prev_deleted", F.col("_prev.deleted")).drop("_me", "_prev")
+    if following:
+        out = keyed_prefix(out.withColumn("_at", F.col(ts)), key, order,
+                           time_bucket(ts, bucket_width_us),
+                           [Measure("next_ts", "last", "_at")], inclusive=False, descending=True)
+        out = out.drop("_at")
+    return out
