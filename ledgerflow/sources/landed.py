@@ -40,8 +40,22 @@ def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_landed(spark: SparkSession, path: str, table: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a landed table from a folder (or glob) of Parquet files."""
+    """Streaming read of a landed table from a folder or glob of Parquet files.
+
+    New files are picked up batch by batch; the source keeps the list of
+    files it has read in the stream's checkpoint.
+    """
     reader = spark.readStream.schema(landed_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a landed table file in a data folder.
+
+    The file source lists folders, so the single file is named by a glob.
+    """
+    glob = f"{data_dir.rstrip('/')}/{{{table}}}.parquet"
+    return stream_landed(spark, glob, table, max_files_per_trigger)
