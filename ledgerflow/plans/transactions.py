@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,6 +151,30 @@ def transactions_late(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_records(good_transactions(_raw(spark, data_dir)))
 
 
+def run_transactions_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+    """Land raw transactions as a typed table with a quarantine and feed figures.
+
+    Records are parsed once and kept (memory, then disk) while the typed
+    table and the quarantine are written; both are replaced as a whole, so
+    a rerun leaves them unchanged. Returns the typed table.
+    """
+    once = classified(raw, keep_value=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        once.where(F.col("reason").isNull()).select(*GOOD_COLUMNS) \
+            .write.mode("overwrite").parquet(f"{out_dir}/transactions")
+        once.where(F.col("reason").isNotNull()).select("record_id", "ts", "key", "value", "reason") \
+            .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    finally:
+        once.unpersist()
+    feed_figures(raw).write.mode("overwrite").parquet(f"{out_dir}/figures")
+    return spark.read.parquet(f"{out_dir}/transactions")
+
+
+def transactions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed transactions table landed from the raw records, in a fresh run folder."""
+    return run_transactions_ingest(spark, _raw(spark, data_dir), session.run_dir(spark, "transactions_ingest"))
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 # Classification and the lenient amount rule in DuckDB SQL, as CTEs over the
@@ -249,3 +274,5 @@ SELECT record_id, key,
        '{{"name":' || to_json(key) || ',"amount":' || CAST(amount AS VARCHAR) || ',"time":"'
        || strftime(timezone('UTC', coalesce(event_time, ts)), '%Y-%m-%dT%H:%M:%S.%fZ') || '"}}' AS value
 FROM good"""
+
+TRANSACTIONS_INGEST_SQL = TRANSACTIONS_PARSED_SQL
