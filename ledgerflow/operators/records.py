@@ -6,13 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_records(df: DataFrame, id_col: str) -> DataFrame:
-    """One row per record id; redelivered copies are equal in every column.
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per record: redelivered copies share their id and are equal in
+    every column, so whole rows are de-duplicated.
+
+    Grouping on all columns plans as a hash aggregate (a first-value
+    aggregate over string columns would fall back to sorting), and copies
+    collapse inside each map task, so a hot group of copies ships at most
+    one row per task. ``redelivered`` in ledgerflow.plans.quality checks the
+    promise that copies are identical.
+    """
+    return df.distinct()
+
+
+def is_coarse(df: DataFrame) -> bool:
+    """True when a batch plan has fewer input splits than the cluster has cores.
 
-    Planned as an aggregate, so copies are first collapsed inside each map
-    task and a hot group of copies ships at most one row per task.
+    Large inputs arrive in many splits; a table in a few unsplittable files
+    would otherwise run its per-row work in a few tasks.
     """
-    return df.dropDuplicates([id_col])
+    if df.isStreaming:
+        return False
+    try:
+        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return False
 
 
 def keyed(df: DataFrame, key: str = "key") -> DataFrame:

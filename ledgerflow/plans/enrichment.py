@@ -31,7 +31,7 @@ ENRICHED = ["purchase_id", "key", "ts", "value"]
 
 def distinct_purchases(raw: DataFrame) -> DataFrame:
     """One row per purchase with key and value set."""
-    return distinct_records(keyed_with_value(raw), "purchase_id")
+    return distinct_records(keyed_with_value(raw))
 
 
 def enrich_asof(purchases: DataFrame, changes: DataFrame) -> DataFrame:
@@ -67,9 +67,7 @@ def repaired(asof: DataFrame, purchases: DataFrame, users: DataFrame) -> DataFra
 
 def figures(raw_purchases: DataFrame, raw_changes: DataFrame) -> DataFrame:
     """One row of volume and match figures for the enrichment."""
-    per_purchase = raw_purchases.groupBy("purchase_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.first("ts").alias("ts"),
-        F.first("key").alias("key"), F.first("value").alias("value"))
+    per_purchase = raw_purchases.groupBy(*raw_purchases.columns).agg(F.count(F.lit(1)).alias("_rows"))
     usable = F.col("key").isNotNull() & F.col("value").isNotNull()
     looked = enrich_asof(per_purchase.where(usable), raw_changes).select("purchase_id", "matched")
     p = (per_purchase.join(looked, "purchase_id", "left")
@@ -79,7 +77,7 @@ def figures(raw_purchases: DataFrame, raw_changes: DataFrame) -> DataFrame:
               F.count(F.when(F.col("matched"), 1)).alias("matched"),
               F.count(F.when(usable & ~F.col("matched"), 1)).alias("missed"),
               F.lit(1).alias("_one")))
-    c = (distinct_records(keyed(raw_changes), "change_id")
+    c = (distinct_records(keyed(raw_changes))
          .agg(F.count(F.lit(1)).alias("changes"),
               F.count(F.when(F.col("value").isNull(), 1)).alias("deletes"),
               F.lit(1).alias("_one")))

@@ -12,16 +12,17 @@ from ledgerflow.sources.landed import ID_COLUMNS, read_landed
 def redelivered(raw: DataFrame, source: str, id_col: str) -> DataFrame:
     """Ids held by more than one row: source, id, copies, identical.
 
-    Copies are identical when the least and greatest of their rows (as
-    structs, nulls equal to nulls) coincide. Count, min and max combine
-    map-side, so a hot group of copies never gathers its rows in one task.
+    Rows are first counted per distinct whole row (nulls group together),
+    then per id: the copies are identical when an id has one distinct row.
+    Both are hash aggregates combined map-side, so a hot group of copies
+    never gathers its rows in one task.
     """
-    row = F.struct(*[F.col(c) for c in raw.columns if c != id_col])
-    per_id = raw.groupBy(F.col(id_col).alias("id")).agg(
-        F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    variants = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_id = variants.groupBy(F.col(id_col).alias("id")).agg(
+        F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants"))
     return (per_id.where(F.col("copies") > 1)
             .select(F.lit(source).alias("source"), "id", "copies",
-                    F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
+                    (F.col("_variants") == 1).alias("identical")))
 
 
 def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow import session
 from ledgerflow.functions import formats
 from ledgerflow.functions import transactions as tx
-from ledgerflow.operators.records import distinct_records, keyed_with_value
+from ledgerflow.operators.records import distinct_records, is_coarse, keyed_with_value
 from ledgerflow.sources.landed import read_landed
 
 GOOD_COLUMNS = ["record_id", "ts", "key", "name", "event_time", "amount"]
@@ -48,11 +48,16 @@ def classify(records: DataFrame, keep_value: bool = False) -> DataFrame:
 def classified(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     """One classified row per distinct record with key and value set.
 
-    The null filter reaches the Parquet scan; parsing runs before the
-    de-duplicating shuffle so only typed columns cross it (plus the raw
-    value when ``keep_value``).
+    The null filter reaches the Parquet scan. Parsing normally runs before
+    the de-duplicating shuffle, so only typed columns cross it (plus the
+    raw value when ``keep_value``); when the input comes in fewer splits
+    than there are cores, it runs after the shuffle instead, so every core
+    parses.
     """
-    return distinct_records(classify(keyed_with_value(raw), keep_value), "record_id")
+    usable = keyed_with_value(raw)
+    if is_coarse(usable):
+        return classify(distinct_records(usable), keep_value)
+    return distinct_records(classify(usable, keep_value))
 
 
 def good_transactions(raw: DataFrame) -> DataFrame:
@@ -69,12 +74,11 @@ def bad_transactions(raw: DataFrame) -> DataFrame:
 def feed_figures(raw: DataFrame) -> DataFrame:
     """One row of volume and quality figures for a transaction feed.
 
-    One aggregate by record_id counts copies and keeps one copy; a second,
-    single-row aggregate classifies and totals.
+    One aggregate over whole rows counts the copies of each record (copies
+    are equal in every column); a second, single-row aggregate classifies
+    and totals.
     """
-    per_record = raw.groupBy("record_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.first("ts").alias("ts"),
-        F.first("key").alias("key"), F.first("value").alias("value"))
+    per_record = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_rows"))
     usable = F.col("key").isNotNull() & F.col("value").isNotNull()
     parsed = classify(per_record.where(usable)).select("record_id", "reason", "amount", F.lit(1).alias("_u"))
     flags = per_record.select("record_id", "_rows", F.col("key").isNull().alias("_nk"),

@@ -28,7 +28,7 @@ DIFF_TO = datetime(2026, 3, 20, tzinfo=timezone.utc)
 
 def distinct_changes(raw: DataFrame) -> DataFrame:
     """One row per change with a key."""
-    return distinct_records(keyed(raw), "change_id")
+    return distinct_records(keyed(raw))
 
 
 def versions(changes: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def user_lifecycle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_keys_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """User keys that differ only in case or surrounding spaces."""
     spark = session.prepare(spark)
-    purchases = distinct_records(keyed(read_landed(spark, data_dir, "user_purchases")), "purchase_id")
+    purchases = distinct_records(keyed(read_landed(spark, data_dir, "user_purchases")))
     return case_variants(distinct_changes(_changes(spark, data_dir)), purchases)
 
 
@@ -181,7 +181,7 @@ def user_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_changes_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Land the changelog without copies; null-key changes go to a quarantine."""
-    once = distinct_records(raw, "change_id")
+    once = distinct_records(raw)
     once.where(F.col("key").isNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     once.where(F.col("key").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/changes")
     return spark.read.parquet(f"{out_dir}/changes")
@@ -194,7 +194,7 @@ def user_changes_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_purchases_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Land purchases without copies; those without key or value go to a quarantine."""
-    once = distinct_records(raw, "purchase_id")
+    once = distinct_records(raw)
     usable = F.col("key").isNotNull() & F.col("value").isNotNull()
     once.where(~usable).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     once.where(usable).write.mode("overwrite").parquet(f"{out_dir}/purchases")
@@ -209,7 +209,7 @@ def user_purchases_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_purchases(raw: DataFrame) -> DataFrame:
     """One row per purchase with key and value set."""
-    return distinct_records(keyed_with_value(raw), "purchase_id")
+    return distinct_records(keyed_with_value(raw))
 
 
 # ------------------------------------------------- reference SQL (DuckDB)
