@@ -41,18 +41,27 @@ def reject_reason(value: Column, doc: Column) -> Column:
             .when(field(doc, "amount").isNull(), F.lit(NO_AMOUNT)))
 
 
-def lenient_amount(amount: Column) -> Column:
+def lenient_amount(amount: Column, value: Column) -> Column:
     """The lenient amount rule over a variant field.
 
     Integers as they are (beyond 64 bits, their low 64 bits); fractions
     truncated toward zero; true 1 and false 0; strings trimmed and read as a
     number, else 0; null, arrays and objects 0.
+
+    Integers too long for a decimal(38,0) arrive as doubles; for those the
+    number's own text is read from ``value`` (the JSON document), provided
+    it denotes the same double, so their low 64 bits stay exact.
     """
     kind = F.schema_of_variant(amount)
     as_text = F.try_variant_get(amount, "$", "string")
+    raw = F.get_json_object(value, "$.amount")
+    same = raw.try_cast("double") == F.try_variant_get(amount, "$", "double")
+    double_text = F.when(same, raw).otherwise(as_text)
     return (F.when(kind == "BIGINT", F.try_variant_get(amount, "$", "bigint"))
-            .when(F.startswith(kind, F.lit("DECIMAL")) | (kind == "DOUBLE") | (kind == "FLOAT"),
+            .when(F.startswith(kind, F.lit("DECIMAL")),
                   F.coalesce(number_text_to_long(as_text), F.lit(0).cast("bigint")))
+            .when((kind == "DOUBLE") | (kind == "FLOAT"),
+                  F.coalesce(number_text_to_long(double_text), F.lit(0).cast("bigint")))
             .when(kind == "BOOLEAN",
                   F.when(F.try_variant_get(amount, "$", "boolean"), 1).otherwise(0).cast("bigint"))
             .when(kind == "STRING",

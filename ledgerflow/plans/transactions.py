@@ -40,7 +40,7 @@ def classify(records: DataFrame, keep_value: bool = False) -> DataFrame:
         reason.alias("reason"),
         F.when(good, tx.string_field(F.col("_doc"), "name")).alias("name"),
         F.when(good, tx.event_time(tx.string_field(F.col("_doc"), "time"))).alias("event_time"),
-        F.when(good, tx.lenient_amount(tx.field(F.col("_doc"), "amount"))).alias("amount"),
+        F.when(good, tx.lenient_amount(tx.field(F.col("_doc"), "amount"), F.col("value"))).alias("amount"),
     ]
     return doc.select(*cols)
 
@@ -219,7 +219,7 @@ amt AS (
          CASE
            WHEN a_type = 'BOOLEAN' THEN CASE WHEN a_json = 'true' THEN 1 ELSE 0 END
            WHEN regexp_full_match(ntext, '[+-]?[0-9]+') THEN
-             CAST(((CAST(ntext AS HUGEINT) % 18446744073709551616) + 18446744073709551616)
+             CAST(((TRY_CAST(ntext AS HUGEINT) % 18446744073709551616) + 18446744073709551616)
                   % 18446744073709551616 AS HUGEINT)
            WHEN regexp_full_match(ntext, '[+-]?([0-9]+\.[0-9]*|\.[0-9]+)') THEN
              CAST(((CAST(regexp_extract(ntext, '^[+-]?', 0) ||
