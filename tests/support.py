@@ -70,3 +70,43 @@ def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame) -> None:
     bad = diff[diff["_merge"] != "both"]
     assert bad.empty, bad.head(10).to_string()
     assert a.equals(b)
+
+
+def stage_slices(data_dir: str, table: str, folder: str, cuts: list[datetime],
+                 redeliver: int = 0) -> list[str]:
+    """Cut a landed table at the given instants into ordered slice files.
+
+    Returns one Parquet path per slice, in arrival order; nothing is written
+    yet. With ``redeliver``, the first rows of the first slice are repeated
+    at the end of the last one, as a log would redeliver them.
+    """
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+    data = pq.read_table(os.path.join(data_dir, f"{table}.parquet"))
+    bounds = [None, *cuts, None]
+    slices = []
+    for lo, hi in zip(bounds, bounds[1:]):
+        mask = pc.and_(pc.greater_equal(data["ts"], lo) if lo else pc.is_valid(data["ts"]),
+                       pc.less(data["ts"], hi) if hi else pc.is_valid(data["ts"]))
+        slices.append(data.filter(mask))
+    if redeliver:
+        import pyarrow as pa
+        slices[-1] = pa.concat_tables([slices[-1], slices[0].slice(0, redeliver)])
+    paths = []
+    for i, part in enumerate(slices):
+        path = os.path.join(folder, f"slice-{i:03d}.parquet")
+        paths.append((path, part))
+    return paths
+
+
+def publish(staged, start: int, stop: int) -> None:
+    """Write staged slices [start, stop) with increasing modification times."""
+    import time
+
+    import pyarrow.parquet as pq
+    base = time.time()
+    for offset, (path, part) in enumerate(staged[start:stop]):
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        pq.write_table(part, path)
+        stamp = base + offset
+        os.utime(path, (stamp, stamp))
