@@ -41,22 +41,37 @@ def digits_low64(text: Column) -> Column:
     return wrap_int64(signed)
 
 
+def integral_text(text: Column) -> Column:
+    """The integer part of plain number text (integers and plain fractions), else null."""
+    return (F.when(F.regexp_like(text, F.lit(_INT_TEXT)), text)
+            .when(F.regexp_like(text, F.lit(_PLAIN_FRACTION_TEXT)),
+                  F.regexp_extract(text, r"^[+-]?[0-9]*", 0)))
+
+
+def exponent_double(text: Column) -> Column:
+    """Number text in exponent form as a double, else null."""
+    return F.when(F.regexp_like(text, F.lit(_EXPONENT_TEXT)), text.try_cast("double"))
+
+
+def long_from_parts(integral: Column, as_double: Column) -> Column:
+    """A long from integral_text (low 64 bits) or, failing that, a double
+    (truncated, saturating beyond the long range). Pass column references:
+    each argument is used more than once."""
+    from_double = (F.when(F.abs(as_double) < F.lit(9.2e18), as_double.cast("bigint"))
+                   .when(as_double > 0, F.lit(2 ** 63 - 1).cast("bigint"))
+                   .when(as_double < 0, F.lit(-(2 ** 63)).cast("bigint")))
+    return F.when(integral.isNotNull(), digits_low64(integral)).otherwise(from_double)
+
+
 def number_text_to_long(text: Column) -> Column:
     """Read number text as a long, truncating fractions toward zero.
 
     Integers keep their low 64 bits. Exponent forms go through a double and
     saturate beyond the long range. Text that is not a number gives null.
+    ``text`` should be a column reference; plans that derive the text first
+    stage it in its own projection (see ledgerflow.plans.transactions).
     """
-    as_double = text.try_cast("double")
-    int_text = F.regexp_extract(text, r"^[+-]?[0-9]*", 0)
-    from_double = (F.when(F.abs(as_double) < F.lit(9.2e18), as_double.cast("bigint"))
-                   .when(F.isnan(as_double), F.lit(0).cast("bigint"))
-                   .when(as_double > 0, F.lit(2 ** 63 - 1).cast("bigint"))
-                   .otherwise(F.lit(-(2 ** 63)).cast("bigint")))
-    return (F.when(F.regexp_like(text, F.lit(_INT_TEXT)), digits_low64(text))
-            .when(F.regexp_like(text, F.lit(_PLAIN_FRACTION_TEXT)),
-                  digits_low64(int_text))
-            .when(F.regexp_like(text, F.lit(_EXPONENT_TEXT)), from_double))
+    return long_from_parts(integral_text(text), exponent_double(text))
 
 
 def java_trim(col: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.numbers import java_trim, number_text_to_long, wrap_int64
+from ledgerflow.functions.numbers import exponent_double, integral_text, java_trim, long_from_parts, wrap_int64
 
 MALFORMED = "malformed"
 NOT_OBJECT = "not_object"
@@ -41,32 +41,40 @@ def reject_reason(value: Column, doc: Column) -> Column:
             .when(field(doc, "amount").isNull(), F.lit(NO_AMOUNT)))
 
 
-def lenient_amount(amount: Column, value: Column) -> Column:
-    """The lenient amount rule over a variant field.
-
-    Integers as they are (beyond 64 bits, their low 64 bits); fractions
-    truncated toward zero; true 1 and false 0; strings trimmed and read as a
-    number, else 0; null, arrays and objects 0.
+def amount_text(kind: Column, amount: Column, value: Column) -> Column:
+    """Text to read as a number for fractional and string amounts, else null.
 
     Integers too long for a decimal(38,0) arrive as doubles; for those the
-    number's own text is read from ``value`` (the JSON document), provided
+    number's own text is taken from ``value`` (the JSON document), provided
     it denotes the same double, so their low 64 bits stay exact.
     """
-    kind = F.schema_of_variant(amount)
     as_text = F.try_variant_get(amount, "$", "string")
     raw = F.get_json_object(value, "$.amount")
     same = raw.try_cast("double") == F.try_variant_get(amount, "$", "double")
-    double_text = F.when(same, raw).otherwise(as_text)
+    return (F.when(F.startswith(kind, F.lit("DECIMAL")), as_text)
+            .when((kind == "DOUBLE") | (kind == "FLOAT"), F.when(same, raw).otherwise(as_text))
+            .when(kind == "STRING", java_trim(as_text)))
+
+
+def amount_from_parts(kind: Column, amount: Column, integral: Column, as_double: Column) -> Column:
+    """The lenient amount from its staged parts (see lenient_amount)."""
     return (F.when(kind == "BIGINT", F.try_variant_get(amount, "$", "bigint"))
-            .when(F.startswith(kind, F.lit("DECIMAL")),
-                  F.coalesce(number_text_to_long(as_text), F.lit(0).cast("bigint")))
-            .when((kind == "DOUBLE") | (kind == "FLOAT"),
-                  F.coalesce(number_text_to_long(double_text), F.lit(0).cast("bigint")))
             .when(kind == "BOOLEAN",
                   F.when(F.try_variant_get(amount, "$", "boolean"), 1).otherwise(0).cast("bigint"))
-            .when(kind == "STRING",
-                  F.coalesce(number_text_to_long(java_trim(as_text)), F.lit(0).cast("bigint")))
-            .otherwise(F.lit(0).cast("bigint")))
+            .otherwise(F.coalesce(long_from_parts(integral, as_double), F.lit(0).cast("bigint"))))
+
+
+def lenient_amount(amount: Column, value: Column) -> Column:
+    """The lenient amount rule over a variant field, as one expression.
+
+    Integers as they are (beyond 64 bits, their low 64 bits); fractions
+    truncated toward zero; true 1 and false 0; strings trimmed and read as a
+    number, else 0; null, arrays and objects 0. Plans over many rows use the
+    staged parts instead, which keep the generated code small.
+    """
+    kind = F.schema_of_variant(amount)
+    text = amount_text(kind, amount, value)
+    return amount_from_parts(kind, amount, integral_text(text), exponent_double(text))
 
 
 def string_field(doc: Column, name: str) -> Column:

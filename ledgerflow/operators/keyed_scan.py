@@ -15,6 +15,12 @@ scan runs in two levels:
 Only step 3 shuffles the full rows, and it spreads a hot key over as many
 tasks as it has buckets. The result is exactly that of a single window
 partitioned by key.
+
+Steps 1 and 3 both read the input, and Spark does not share the work
+between the two branches (column pruning makes them differ), so a batch
+input is first checkpointed to the session's checkpoint folder: the
+upstream work (scans, JSON parsing, de-duplicating shuffles) runs once and
+the lineage is cut for recovery.
 """
 
 from __future__ import annotations
@@ -44,16 +50,19 @@ def time_bucket(ts: str, width_us: int = HOUR_US) -> Column:
 
 def keyed_prefix(df: DataFrame, key: list[str] | str, order: list[str], bucket: Column,
                  measures: list[Measure], inclusive: bool = True,
-                 descending: bool = False) -> DataFrame:
+                 descending: bool = False, materialize: bool = True) -> DataFrame:
     """Add running aggregates per key, over rows sorted by ``order``.
 
     ``order`` must be unique within a key and ``bucket`` must not decrease
     along it. With ``inclusive`` the current row counts; otherwise only the
     rows before it. With ``descending`` the scan runs from the last row back
-    (a suffix scan). Keys must not be null.
+    (a suffix scan). Keys must not be null. With ``materialize`` a batch
+    input is checkpointed first (see the module notes).
     """
     keys = [key] if isinstance(key, str) else list(key)
     b = df.withColumn("_bucket", bucket)
+    if materialize and not b.isStreaming:
+        b = b.checkpoint(eager=True)
 
     def ordered(c: str) -> Column:
         return F.col(c).desc() if descending else F.col(c).asc()

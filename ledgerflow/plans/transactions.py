@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow import session
 from ledgerflow.functions import formats
 from ledgerflow.functions import transactions as tx
+from ledgerflow.functions.numbers import exponent_double, integral_text
 from ledgerflow.operators.records import distinct_records, is_coarse, keyed_with_value
 from ledgerflow.sources.landed import read_landed
 
@@ -27,22 +28,30 @@ MAX_LAG = timedelta(hours=1)
 def classify(records: DataFrame, keep_value: bool = False) -> DataFrame:
     """Add ``reason`` (null for good records) and the parsed fields of good ones.
 
-    Expects one row per record with key and value set. JSON is parsed once
-    per row; the parsed document stays in its own projection.
+    Expects one row per record with key and value set. The JSON is parsed
+    once per row, and each derived value sits in its own projection, so no
+    expression is copied into its consumers and the generated code stays
+    small.
     """
+    base = ["record_id", "ts", "key"] + (["value"] if keep_value else [])
     doc = records.withColumn("_doc", tx.parsed_json(F.col("value")))
-    reason = tx.reject_reason(F.col("value"), F.col("_doc"))
-    good = reason.isNull()
-    cols = [F.col("record_id"), F.col("ts"), F.col("key")]
-    if keep_value:
-        cols.append(F.col("value"))
-    cols += [
-        reason.alias("reason"),
-        F.when(good, tx.string_field(F.col("_doc"), "name")).alias("name"),
-        F.when(good, tx.event_time(tx.string_field(F.col("_doc"), "time"))).alias("event_time"),
-        F.when(good, tx.lenient_amount(tx.field(F.col("_doc"), "amount"), F.col("value"))).alias("amount"),
-    ]
-    return doc.select(*cols)
+    fields = doc.select(
+        *base, *([] if keep_value else ["value"]),
+        tx.reject_reason(F.col("value"), F.col("_doc")).alias("reason"),
+        tx.field(F.col("_doc"), "amount").alias("_amount"),
+        tx.string_field(F.col("_doc"), "name").alias("_name"),
+        tx.string_field(F.col("_doc"), "time").alias("_time"))
+    kinds = fields.withColumn("_kind", F.schema_of_variant(F.col("_amount")))
+    texts = kinds.withColumn("_text", tx.amount_text(F.col("_kind"), F.col("_amount"), F.col("value")))
+    parts = texts.select("*", integral_text(F.col("_text")).alias("_int"),
+                         exponent_double(F.col("_text")).alias("_exp"))
+    good = F.col("reason").isNull()
+    amount = tx.amount_from_parts(F.col("_kind"), F.col("_amount"), F.col("_int"), F.col("_exp"))
+    return parts.select(
+        *base, "reason",
+        F.when(good, F.col("_name")).alias("name"),
+        F.when(good, tx.event_time(F.col("_time"))).alias("event_time"),
+        F.when(good, amount).alias("amount"))
 
 
 def classified(raw: DataFrame, keep_value: bool = False) -> DataFrame:

@@ -30,7 +30,8 @@ def build_session(master: str = "local[*]", app: str = "ledgerflow",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     for name, value in {**JOB_CONF, **(extra or {})}.items():
         builder = builder.config(name, value)
     spark = builder.getOrCreate()
