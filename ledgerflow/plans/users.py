@@ -151,9 +151,12 @@ def user_changelog_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_changes(spark: SparkSession, batch: DataFrame, table_path: str, batch_id: str) -> DataFrame:
     """Apply a batch of changes to a stored user table as a new version (once per batch_id)."""
-    if not any(b == batch_id for _, b in tables.committed(spark, table_path)):
-        tables.commit(apply_changes(tables.read_current(spark, table_path), batch), table_path, batch_id)
-    return tables.read_current(spark, table_path)
+    log = tables.committed(spark, table_path)
+    if not tables.is_committed(log, batch_id):
+        tables.commit(apply_changes(tables.read_current(spark, table_path, log), batch), table_path,
+                      batch_id, log)
+        log = tables.committed(spark, table_path)
+    return tables.read_current(spark, table_path, log)
 
 
 def user_table_merge(spark: SparkSession, data_dir: str, split_at: datetime = SPLIT_AT) -> DataFrame:

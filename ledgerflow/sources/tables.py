@@ -14,7 +14,7 @@ earlier attempt, and the table is the latest update of every key.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
@@ -40,20 +40,27 @@ def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{path}/version={version}")
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+def read_current(spark: SparkSession, path: str,
+                 log: list[tuple[int, str]] | None = None) -> DataFrame | None:
     """The latest committed version of the table, or None before the first commit."""
-    log = committed(spark, path)
+    log = committed(spark, path) if log is None else log
     return read_version(spark, path, log[-1][0]) if log else None
 
 
-def commit(df: DataFrame, path: str, batch_id: str) -> bool:
+def is_committed(log: list[tuple[int, str]], batch_id: str) -> bool:
+    return any(b == batch_id for _, b in log)
+
+
+def commit(df: DataFrame, path: str, batch_id: str,
+           log: list[tuple[int, str]] | None = None) -> bool:
     """Write df as the next version unless batch_id is already committed.
 
-    Returns True when a new version was written.
+    ``log`` may pass the commit log already read by the caller. Returns
+    True when a new version was written.
     """
     spark = df.sparkSession
-    log = committed(spark, path)
-    if any(b == batch_id for _, b in log):
+    log = committed(spark, path) if log is None else log
+    if is_committed(log, batch_id):
         return False
     version = (log[-1][0] + 1) if log else 1
     df.write.mode("overwrite").parquet(f"{path}/version={version}")
@@ -80,12 +87,3 @@ def read_keyed_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFr
     return updates.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
 
 
-def read_keyed_updates(spark: SparkSession, path: str) -> DataFrame:
-    """Every published update, with its batch_id."""
-    return spark.read.parquet(path)
-
-
-def last_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Latest row per key by a window; for small per-key histories only."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
