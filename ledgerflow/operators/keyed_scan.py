@@ -48,6 +48,14 @@ def time_bucket(ts: str, width_us: int = HOUR_US) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(width_us))
 
 
+def _has_checkpoint_dir(df: DataFrame) -> bool:
+    """Whether the session names a checkpoint folder (the scan never picks one itself)."""
+    try:
+        return df.sparkSession.sparkContext.getCheckpointDir() is not None
+    except Exception:
+        return False
+
+
 def keyed_prefix(df: DataFrame, key: list[str] | str, order: list[str], bucket: Column,
                  measures: list[Measure], inclusive: bool = True,
                  descending: bool = False, materialize: bool = True) -> DataFrame:
@@ -57,11 +65,12 @@ def keyed_prefix(df: DataFrame, key: list[str] | str, order: list[str], bucket:
     along it. With ``inclusive`` the current row counts; otherwise only the
     rows before it. With ``descending`` the scan runs from the last row back
     (a suffix scan). Keys must not be null. With ``materialize`` a batch
-    input is checkpointed first (see the module notes).
+    input is checkpointed first when the session names a checkpoint folder
+    (see the module notes); without one it is read twice.
     """
     keys = [key] if isinstance(key, str) else list(key)
     b = df.withColumn("_bucket", bucket)
-    if materialize and not b.isStreaming:
+    if materialize and not b.isStreaming and _has_checkpoint_dir(b):
         b = b.checkpoint(eager=True)
 
     def ordered(c: str) -> Column:

@@ -101,3 +101,25 @@ def test_queries_match_reference_sql(spark, odd_dir):
                  "transactions_enriched_asof"]:
         got = getattr(enrichment, name)(spark, odd_dir).toPandas()
         assert_same_rows(got, duck(odd_dir, getattr(enrichment, name.upper() + "_SQL")))
+
+
+def test_job_rerun_after_failure_between_writes(spark, scratch, monkeypatch):
+    purchases, changes = tables(spark, SCRIPT)
+    from pyspark.sql import DataFrameWriter
+    real = DataFrameWriter.parquet
+
+    def failing(self, path, *args, **kwargs):
+        if path.endswith("inner_join"):
+            raise RuntimeError("simulated failure between the two writes")
+        return real(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing)
+    with pytest.raises(RuntimeError):
+        enrichment.run_enrich_job(spark, purchases, changes, scratch)
+    monkeypatch.setattr(DataFrameWriter, "parquet", real)
+    enrichment.run_enrich_job(spark, purchases, changes, scratch)
+    enrichment.run_enrich_job(spark, purchases, changes, scratch)
+    left = spark.read.parquet(f"{scratch}/left_join").collect()
+    inner = spark.read.parquet(f"{scratch}/inner_join").collect()
+    assert sorted(r.purchase_id for r in left) == [2, 3, 5, 6, 8, 12]
+    assert sorted(r.purchase_id for r in inner) == [2, 5, 8]
