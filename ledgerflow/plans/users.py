@@ -139,7 +139,7 @@ def user_keys_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_compaction(spark: SparkSession, changes: DataFrame, out_dir: str) -> DataFrame:
     """Write the last change per key as a keyed changelog (deletes as null values)."""
-    last_change_per_key(changes).write.mode("overwrite").parquet(f"{out_dir}/compacted")
+    tables.write_changelog(last_change_per_key(changes), f"{out_dir}/compacted", order=("ts", "change_id"))
     return spark.read.parquet(f"{out_dir}/compacted")
 
 
@@ -173,7 +173,7 @@ def run_diff(spark: SparkSession, changes: DataFrame, out_dir: str,
              start: datetime = DIFF_FROM, end: datetime = DIFF_TO) -> DataFrame:
     """Publish the changelog between two snapshots; returns key, op, info."""
     rows = diff(current_table(changes, until=_until(start)), current_table(changes, until=_until(end)))
-    rows.write.mode("overwrite").parquet(f"{out_dir}/diff")
+    tables.write_changelog(rows, f"{out_dir}/diff", order=("op",))
     return spark.read.parquet(f"{out_dir}/diff")
 
 

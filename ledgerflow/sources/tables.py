@@ -87,3 +87,18 @@ def read_keyed_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFr
     return updates.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
 
 
+
+
+def write_changelog(df: DataFrame, path: str, key: str = "key", order: tuple[str, ...] = ("ts",),
+                    partitions: int | None = None) -> None:
+    """Publish a keyed changelog in key order, each key's changes in arrival order.
+
+    Range partitioning on (key, order) keeps the whole log sorted across
+    files, so a hot key is split over several files instead of filling one,
+    and a reader replaying files in name order sees each key's changes in
+    order. Replaces earlier output.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    (df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
+     .sortWithinPartitions(key, *order)
+     .write.mode("overwrite").parquet(path))

@@ -120,3 +120,5 @@ def test_incremental_merge_and_job(spark, odd_dir, scratch):
     assert [(r.record_id, r.reason) for r in q] == [(2, "malformed")]
     again = balances.run_balance_job(spark, raw, scratch)
     assert [(r.key, r.balance) for r in again.collect()] == [("a", 3)]
+    m = spark.read.parquet(f"{scratch}/metrics").first()
+    assert (m.rows, m.null_keys, m.null_values) == (2, 0, 0)

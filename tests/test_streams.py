@@ -88,3 +88,14 @@ def test_enrich_stream_equals_enrich_job(spark, odd_dir, scratch):
     inner = se.read_enriched(spark, out, "inner_join").toPandas()
     assert_same_rows(inner, expected[expected["matched"]])
     assert os.path.isdir(f"{out}/_checkpoint")
+
+
+def test_balance_stream_reports_feed_metrics(spark, odd_dir, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    staged = stage_slices(odd_dir, "bank_transactions", src, CUTS)
+    publish(staged, 0, len(staged))
+    q = sb.start_balance_stream(stream_landed(spark, src, "bank_transactions", 2), out, f"{out}/_checkpoint")
+    q.awaitTermination()
+    seen = sum(p["observedMetrics"]["balance_feed"]["rows"] for p in q.recentProgress
+               if "balance_feed" in p.get("observedMetrics", {}))
+    assert seen == sum(part.num_rows for _, part in staged)
