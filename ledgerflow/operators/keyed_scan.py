@@ -17,10 +17,12 @@ tasks as it has buckets. The result is exactly that of a single window
 partitioned by key.
 
 Steps 1 and 3 both read the input, and Spark does not share the work
-between the two branches (column pruning makes them differ), so a batch
-input is first checkpointed to the session's checkpoint folder: the
+between the two branches (column pruning makes them differ), so by default
+a batch input is first checkpointed to the session's checkpoint folder: the
 upstream work (scans, JSON parsing, de-duplicating shuffles) runs once and
-the lineage is cut for recovery.
+the lineage is cut for recovery. Callers whose input is cheap to recompute
+but large to write (exploded tokens) pass ``materialize=False`` and
+materialize something smaller upstream instead.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.records import materialized
+
 HOUR_US = 3_600_000_000
 
 
@@ -48,14 +52,6 @@ def time_bucket(ts: str, width_us: int = HOUR_US) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(width_us))
 
 
-def _has_checkpoint_dir(df: DataFrame) -> bool:
-    """Whether the session names a checkpoint folder (the scan never picks one itself)."""
-    try:
-        return df.sparkSession.sparkContext.getCheckpointDir() is not None
-    except Exception:
-        return False
-
-
 def keyed_prefix(df: DataFrame, key: list[str] | str, order: list[str], bucket: Column,
                  measures: list[Measure], inclusive: bool = True,
                  descending: bool = False, materialize: bool = True) -> DataFrame:
@@ -70,8 +66,8 @@ def keyed_prefix(df: DataFrame, key: list[str] | str, order: list[str], bucket:
     """
     keys = [key] if isinstance(key, str) else list(key)
     b = df.withColumn("_bucket", bucket)
-    if materialize and not b.isStreaming and _has_checkpoint_dir(b):
-        b = b.checkpoint(eager=True)
+    if materialize:
+        b = materialized(b)
 
     def ordered(c: str) -> Column:
         return F.col(c).desc() if descending else F.col(c).asc()

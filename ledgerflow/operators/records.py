@@ -41,3 +41,20 @@ def keyed(df: DataFrame, key: str = "key") -> DataFrame:
 def keyed_with_value(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """Rows whose key and value are both set."""
     return df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """The rows of a batch plan written once to the session's checkpoint folder.
+
+    Used where a plan reads the same expensive input in two branches that
+    Spark would otherwise compute twice; it also cuts the lineage, so a lost
+    executor does not recompute the upstream. Without a checkpoint folder
+    named by the session (or for a stream) the input is returned as is.
+    """
+    if df.isStreaming:
+        return df
+    try:
+        has_dir = df.sparkSession.sparkContext.getCheckpointDir() is not None
+    except Exception:
+        has_dir = False
+    return df.checkpoint(eager=True) if has_dir else df
