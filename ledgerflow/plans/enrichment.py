@@ -24,6 +24,7 @@ from ledgerflow.operators.keyed_scan import HOUR_US, Measure, keyed_prefix, time
 from ledgerflow.operators.records import distinct_records, keyed, keyed_with_value
 from ledgerflow.plans.transactions import CLASSIFIED_TRANSACTIONS_CTE, good_transactions
 from ledgerflow.plans.users import CHANGES_CTE
+from ledgerflow.sources import tables
 from ledgerflow.sources.landed import read_landed
 
 ENRICHED = ["purchase_id", "key", "ts", "value"]
@@ -220,15 +221,14 @@ def transactions_enriched_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_enrich_job(spark: SparkSession, purchases: DataFrame, changes: DataFrame, out_dir: str) -> DataFrame:
     """The enrichment application as a batch job.
 
-    Computes the as-of left join once, writes every row to the left-join
-    output and matched rows to the inner-join output (each replaced as a
-    whole, so a rerun after a failure between the writes leaves each
-    purchase once in each), and returns the left-join output.
+    Computes the as-of left join once, publishes every row as a new version
+    of the left-join output and the matched rows as a new version of the
+    inner-join output (a rerun after a failure between the writes leaves
+    each purchase once in each), and returns the left-join output.
     """
     rows = enrich_asof(purchases, changes).select(*ENRICHED, "matched")
-    rows.write.mode("overwrite").parquet(f"{out_dir}/left_join")
-    left = spark.read.parquet(f"{out_dir}/left_join")
-    left.where(F.col("matched")).write.mode("overwrite").parquet(f"{out_dir}/inner_join")
+    left = tables.publish(rows, f"{out_dir}/left_join")
+    tables.publish(left.where(F.col("matched")), f"{out_dir}/inner_join")
     return left
 
 

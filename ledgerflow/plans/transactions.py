@@ -19,6 +19,7 @@ from ledgerflow.functions import formats
 from ledgerflow.functions import transactions as tx
 from ledgerflow.functions.numbers import exponent_double, integral_text
 from ledgerflow.operators.records import distinct_records, is_coarse, keyed_with_value
+from ledgerflow.sources import tables
 from ledgerflow.sources.landed import read_landed
 
 GOOD_COLUMNS = ["record_id", "ts", "key", "name", "event_time", "amount"]
@@ -168,19 +169,20 @@ def run_transactions_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -
     """Land raw transactions as a typed table with a quarantine and feed figures.
 
     Records are parsed once and kept (memory, then disk) while the typed
-    table and the quarantine are written; both are replaced as a whole, so
-    a rerun leaves them unchanged. Returns the typed table.
+    table and the quarantine are written; each run publishes new versions
+    of both, so a rerun leaves their contents unchanged. Returns the typed
+    table.
     """
     once = classified(raw, keep_value=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        once.where(F.col("reason").isNull()).select(*GOOD_COLUMNS) \
-            .write.mode("overwrite").parquet(f"{out_dir}/transactions")
-        once.where(F.col("reason").isNotNull()).select("record_id", "ts", "key", "value", "reason") \
-            .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        typed = tables.publish(once.where(F.col("reason").isNull()).select(*GOOD_COLUMNS),
+                               f"{out_dir}/transactions")
+        tables.publish(once.where(F.col("reason").isNotNull())
+                       .select("record_id", "ts", "key", "value", "reason"), f"{out_dir}/quarantine")
     finally:
         once.unpersist()
-    feed_figures(raw).write.mode("overwrite").parquet(f"{out_dir}/figures")
-    return spark.read.parquet(f"{out_dir}/transactions")
+    tables.publish(feed_figures(raw), f"{out_dir}/figures")
+    return typed
 
 
 def transactions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

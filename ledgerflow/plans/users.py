@@ -139,8 +139,8 @@ def user_keys_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_compaction(spark: SparkSession, changes: DataFrame, out_dir: str) -> DataFrame:
     """Write the last change per key as a keyed changelog (deletes as null values)."""
-    tables.write_changelog(last_change_per_key(changes), f"{out_dir}/compacted", order=("ts", "change_id"))
-    return spark.read.parquet(f"{out_dir}/compacted")
+    return tables.write_changelog(last_change_per_key(changes), f"{out_dir}/compacted",
+                                  order=("ts", "change_id"))
 
 
 def user_changelog_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,8 +173,7 @@ def run_diff(spark: SparkSession, changes: DataFrame, out_dir: str,
              start: datetime = DIFF_FROM, end: datetime = DIFF_TO) -> DataFrame:
     """Publish the changelog between two snapshots; returns key, op, info."""
     rows = diff(current_table(changes, until=_until(start)), current_table(changes, until=_until(end)))
-    tables.write_changelog(rows, f"{out_dir}/diff", order=("op",))
-    return spark.read.parquet(f"{out_dir}/diff")
+    return tables.write_changelog(rows, f"{out_dir}/diff", order=("op",))
 
 
 def user_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,9 +184,8 @@ def user_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_changes_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Land the changelog without copies; null-key changes go to a quarantine."""
     once = distinct_records(raw)
-    once.where(F.col("key").isNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    once.where(F.col("key").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/changes")
-    return spark.read.parquet(f"{out_dir}/changes")
+    tables.publish(once.where(F.col("key").isNull()), f"{out_dir}/quarantine")
+    return tables.publish(once.where(F.col("key").isNotNull()), f"{out_dir}/changes")
 
 
 def user_changes_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,9 +197,8 @@ def run_purchases_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> D
     """Land purchases without copies; those without key or value go to a quarantine."""
     once = distinct_records(raw)
     usable = F.col("key").isNotNull() & F.col("value").isNotNull()
-    once.where(~usable).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    once.where(usable).write.mode("overwrite").parquet(f"{out_dir}/purchases")
-    return spark.read.parquet(f"{out_dir}/purchases")
+    tables.publish(once.where(~usable), f"{out_dir}/quarantine")
+    return tables.publish(once.where(usable), f"{out_dir}/purchases")
 
 
 def user_purchases_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,59 +1,54 @@
-"""Keyed tables on plain Parquet folders: versioned merges and keyed batch sinks.
-
-Without a table format, a merge writes the merged table as a new version
-folder and then appends one row to a commit log; readers see the latest
-committed version. A crash between the two leaves an uncommitted folder
-that the next attempt overwrites. The log records which batch each version
-applied, so merging the same batch again changes nothing.
-
-Streams publish per-key updates to a keyed sink: each micro-batch
-overwrites its own ``batch_id=N`` folder, so a replayed batch replaces its
-earlier attempt, and the table is the latest update of every key.
+"""Tables on plain Parquet folders that are written, never overwritten.
+
+Without a table format, every write goes to a fresh folder
+``<table>/data/<seq>-<id>`` and becomes visible only once a row naming it
+is appended to the table's commit log ``<table>/_commits``. Nothing is
+ever deleted or overwritten: a crash between the data write and the
+commit leaves an uncommitted folder that readers ignore, and the next
+attempt writes a folder of its own.
+
+Each commit carries a batch id, and a batch already committed is skipped,
+so merging the same batch twice, or replaying a stream's micro-batch,
+changes nothing. Two ways to read:
+
+- ``read_current``: the latest committed version (tables replaced as a
+  whole, such as merged balances or a job's output);
+- ``read_batches``: every committed batch (logs appended batch by batch,
+  such as a stream's keyed updates or a quarantine), and
+  ``read_keyed_latest``: the latest update of every key among them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+DATA = "data"
+
 
+def committed(spark: SparkSession, path: str) -> list[tuple[int, str, str]]:
+    """(seq, batch_id, folder) of every commit, oldest first.
 
-def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+    The log holds one small row per commit, so it is read on the driver.
+    """
     try:
-        return spark.read.parquet(f"{path}/{COMMITS}")
+        log = spark.read.parquet(f"{path}/{COMMITS}")
     except AnalysisException:
-        return None
-
-
-def committed(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """(version, batch_id) of every commit, oldest first. The log holds one
-    small row per merge, so it is read on the driver."""
-    log = _commits(spark, path)
-    if log is None:
         return []
-    return sorted((r.version, r.batch_id) for r in log.select("version", "batch_id").collect())
-
-
-def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{path}/version={version}")
-
-
-def read_current(spark: SparkSession, path: str,
-                 log: list[tuple[int, str]] | None = None) -> DataFrame | None:
-    """The latest committed version of the table, or None before the first commit."""
-    log = committed(spark, path) if log is None else log
-    return read_version(spark, path, log[-1][0]) if log else None
+    return sorted((r.seq, r.batch_id, r.folder) for r in log.select("seq", "batch_id", "folder").collect())
 
 
-def is_committed(log: list[tuple[int, str]], batch_id: str) -> bool:
-    return any(b == batch_id for _, b in log)
+def is_committed(log: list[tuple[int, str, str]], batch_id: str) -> bool:
+    return any(b == batch_id for _, b, _ in log)
 
 
 def commit(df: DataFrame, path: str, batch_id: str,
-           log: list[tuple[int, str]] | None = None) -> bool:
-    """Write df as the next version unless batch_id is already committed.
+           log: list[tuple[int, str, str]] | None = None) -> bool:
+    """Write df as a new committed version of the table, unless batch_id is committed.
 
     ``log`` may pass the commit log already read by the caller. Returns
     True when a new version was written.
@@ -62,17 +57,41 @@ def commit(df: DataFrame, path: str, batch_id: str,
     log = committed(spark, path) if log is None else log
     if is_committed(log, batch_id):
         return False
-    version = (log[-1][0] + 1) if log else 1
-    df.write.mode("overwrite").parquet(f"{path}/version={version}")
-    (spark.createDataFrame([(version, batch_id)], "version INT, batch_id STRING")
+    seq = (log[-1][0] + 1) if log else 1
+    folder = f"{path}/{DATA}/{seq:012d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    (spark.createDataFrame([(seq, batch_id, folder)], "seq BIGINT, batch_id STRING, folder STRING")
      .withColumn("committed_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}"))
     return True
 
 
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Replace a table's contents with df as a new version; returns the table."""
+    commit(df, path, uuid.uuid4().hex)
+    return read_current(df.sparkSession, path)
+
+
+def read_current(spark: SparkSession, path: str,
+                 log: list[tuple[int, str, str]] | None = None) -> DataFrame | None:
+    """The latest committed version of the table, or None before the first commit."""
+    log = committed(spark, path) if log is None else log
+    return spark.read.parquet(log[-1][2]) if log else None
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of every committed batch, or None before the first commit."""
+    folders = [folder for _, _, folder in committed(spark, path)]
+    return spark.read.parquet(*folders) if folders else None
+
+
 def write_keyed_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Publish one micro-batch of keyed updates, replacing any earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    """Publish one micro-batch of keyed updates, tagged with its batch id.
+
+    A micro-batch replayed after a failure carries the same rows, so a
+    batch already committed is skipped.
+    """
+    commit(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, str(batch_id))
 
 
 def read_keyed_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
@@ -81,24 +100,22 @@ def read_keyed_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFr
     Aggregated by max-by, combined map-side, so a key updated in every batch
     costs one row per task before the shuffle.
     """
-    updates = spark.read.parquet(path)
+    updates = read_batches(spark, path)
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return updates.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
 
 
-
-
 def write_changelog(df: DataFrame, path: str, key: str = "key", order: tuple[str, ...] = ("ts",),
-                    partitions: int | None = None) -> None:
+                    partitions: int | None = None) -> DataFrame:
     """Publish a keyed changelog in key order, each key's changes in arrival order.
 
     Range partitioning on (key, order) keeps the whole log sorted across
     files, so a hot key is split over several files instead of filling one,
     and a reader replaying files in name order sees each key's changes in
-    order. Replaces earlier output.
+    order. Returns the published version.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    (df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
-     .sortWithinPartitions(key, *order)
-     .write.mode("overwrite").parquet(path))
+    ordered = (df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
+               .sortWithinPartitions(key, *order))
+    return publish(ordered, path)

@@ -2,6 +2,7 @@
 
 Every job reads with a declared schema, de-duplicates redelivered records
 in checkpointed state (no watermark: a record counts however late it
-arrives), and publishes through foreachBatch into ``batch_id=N`` folders,
-so a batch replayed after a failure replaces its own earlier attempt.
+arrives), and publishes each micro-batch through foreachBatch as a
+committed batch of a keyed sink (ledgerflow.sources.tables): a batch
+replayed after a failure carries the same rows and is not published twice.
 """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import codec
 from ledgerflow.operators.keyed_scan import Measure, keyed_prefix, time_bucket
 from ledgerflow.plans import balances, transactions as tx
+from ledgerflow.sources import tables
 from tests.support import assert_same_rows, at, duck, landed
 
 
@@ -116,9 +117,9 @@ def test_incremental_merge_and_job(spark, odd_dir, scratch):
     raw = landed(spark, "bank_transactions", [(1, at(1), "a", '{"amount":3}'), (2, at(2), "a", "{x")])
     out = balances.run_balance_job(spark, raw, scratch)
     assert [(r.key, r.balance) for r in out.collect()] == [("a", 3)]
-    q = spark.read.parquet(f"{scratch}/quarantine").collect()
+    q = tables.read_current(spark, f"{scratch}/quarantine").collect()
     assert [(r.record_id, r.reason) for r in q] == [(2, "malformed")]
     again = balances.run_balance_job(spark, raw, scratch)
     assert [(r.key, r.balance) for r in again.collect()] == [("a", 3)]
-    m = spark.read.parquet(f"{scratch}/metrics").first()
+    m = tables.read_current(spark, f"{scratch}/metrics").first()
     assert (m.rows, m.null_keys, m.null_values) == (2, 0, 0)

@@ -2,6 +2,7 @@ import pytest
 
 from ledgerflow.operators.changelog import current_table
 from ledgerflow.plans import enrichment
+from ledgerflow.sources import tables as stored
 from tests.support import assert_same_rows, at, duck, landed
 
 # Made-up users and purchases, following five scenarios: an update, an unknown
@@ -109,7 +110,7 @@ def test_job_rerun_after_failure_between_writes(spark, scratch, monkeypatch):
     real = DataFrameWriter.parquet
 
     def failing(self, path, *args, **kwargs):
-        if path.endswith("inner_join"):
+        if "/inner_join/" in path:
             raise RuntimeError("simulated failure between the two writes")
         return real(self, path, *args, **kwargs)
 
@@ -119,7 +120,7 @@ def test_job_rerun_after_failure_between_writes(spark, scratch, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", real)
     enrichment.run_enrich_job(spark, purchases, changes, scratch)
     enrichment.run_enrich_job(spark, purchases, changes, scratch)
-    left = spark.read.parquet(f"{scratch}/left_join").collect()
-    inner = spark.read.parquet(f"{scratch}/inner_join").collect()
+    left = stored.read_current(spark, f"{scratch}/left_join").collect()
+    inner = stored.read_current(spark, f"{scratch}/inner_join").collect()
     assert sorted(r.purchase_id for r in left) == [2, 3, 5, 6, 8, 12]
     assert sorted(r.purchase_id for r in inner) == [2, 5, 8]

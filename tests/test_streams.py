@@ -2,6 +2,7 @@ import os
 
 from ledgerflow.plans import balances, users, words
 from ledgerflow.plans.enrichment import ENRICH_JOB_SQL
+from ledgerflow.sources import tables
 from ledgerflow.sources.landed import stream_landed
 from ledgerflow.streaming import balances as sb
 from ledgerflow.streaming import enrichment as se
@@ -35,7 +36,7 @@ def test_balance_stream_equals_running_balances(spark, odd_dir, scratch):
     run_twice(start, [staged], out)
     got = sb.read_balances(spark, out).toPandas()
     assert_same_rows(got, duck(odd_dir, balances.BALANCE_RUNNING_SQL))
-    batches = {r.batch_id for r in spark.read.parquet(f"{out}/balances").select("batch_id").distinct().collect()}
+    batches = {r.batch_id for r in tables.read_batches(spark, f"{out}/balances").select("batch_id").distinct().collect()}
     assert len(batches) >= 3
 
 

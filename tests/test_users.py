@@ -68,3 +68,19 @@ def test_queries_match_reference_sql(spark, odd_dir):
                  "user_changes_ingest", "user_purchases_ingest"]:
         got = getattr(users, name)(spark, odd_dir).toPandas()
         assert_same_rows(got, duck(odd_dir, getattr(users, name.upper() + "_SQL")))
+
+
+def test_published_tables_are_versions_not_overwrites(spark, scratch):
+    from ledgerflow.sources import tables
+    path = f"{scratch}/t"
+    one = spark.createDataFrame([("a", 1)], "k string, n long")
+    two = spark.createDataFrame([("a", 2)], "k string, n long")
+    assert tables.commit(one, path, "b1")
+    assert not tables.commit(two, path, "b1")
+    assert [tuple(r) for r in tables.read_current(spark, path).collect()] == [("a", 1)]
+    tables.publish(two, path)
+    assert [tuple(r) for r in tables.read_current(spark, path).collect()] == [("a", 2)]
+    assert sorted(tuple(r) for r in tables.read_batches(spark, path).collect()) == [("a", 1), ("a", 2)]
+    # A folder written without a commit (a crash before committing) stays invisible.
+    one.write.parquet(f"{path}/data/999999999999-orphan")
+    assert [tuple(r) for r in tables.read_current(spark, path).collect()] == [("a", 2)]
