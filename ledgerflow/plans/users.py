@@ -153,9 +153,8 @@ def merge_changes(spark: SparkSession, batch: DataFrame, table_path: str, batch_
     """Apply a batch of changes to a stored user table as a new version (once per batch_id)."""
     log = tables.committed(spark, table_path)
     if not tables.is_committed(log, batch_id):
-        tables.commit(apply_changes(tables.read_current(spark, table_path, log), batch), table_path,
-                      batch_id, log)
-        log = tables.committed(spark, table_path)
+        log = tables.commit(apply_changes(tables.read_current(spark, table_path, log), batch),
+                            table_path, batch_id, log)
     return tables.read_current(spark, table_path, log)
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 DATA = "data"
+LOG_SCHEMA = "seq BIGINT, batch_id STRING, folder STRING, committed_at TIMESTAMP"
 
 
 def committed(spark: SparkSession, path: str) -> list[tuple[int, str, str]]:
@@ -36,7 +37,7 @@ def committed(spark: SparkSession, path: str) -> list[tuple[int, str, str]]:
     The log holds one small row per commit, so it is read on the driver.
     """
     try:
-        log = spark.read.parquet(f"{path}/{COMMITS}")
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/{COMMITS}")
     except AnalysisException:
         return []
     return sorted((r.seq, r.batch_id, r.folder) for r in log.select("seq", "batch_id", "folder").collect())
@@ -47,29 +48,28 @@ def is_committed(log: list[tuple[int, str, str]], batch_id: str) -> bool:
 
 
 def commit(df: DataFrame, path: str, batch_id: str,
-           log: list[tuple[int, str, str]] | None = None) -> bool:
+           log: list[tuple[int, str, str]] | None = None) -> list[tuple[int, str, str]]:
     """Write df as a new committed version of the table, unless batch_id is committed.
 
-    ``log`` may pass the commit log already read by the caller. Returns
-    True when a new version was written.
+    ``log`` may pass the commit log already read by the caller. Returns the
+    commit log after the call (unchanged when the batch was committed before).
     """
     spark = df.sparkSession
     log = committed(spark, path) if log is None else log
     if is_committed(log, batch_id):
-        return False
+        return log
     seq = (log[-1][0] + 1) if log else 1
     folder = f"{path}/{DATA}/{seq:012d}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
     (spark.createDataFrame([(seq, batch_id, folder)], "seq BIGINT, batch_id STRING, folder STRING")
      .withColumn("committed_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}"))
-    return True
+    return [*log, (seq, batch_id, folder)]
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
     """Replace a table's contents with df as a new version; returns the table."""
-    commit(df, path, uuid.uuid4().hex)
-    return read_current(df.sparkSession, path)
+    return read_current(df.sparkSession, path, commit(df, path, uuid.uuid4().hex))
 
 
 def read_current(spark: SparkSession, path: str,

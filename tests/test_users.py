@@ -75,8 +75,8 @@ def test_published_tables_are_versions_not_overwrites(spark, scratch):
     path = f"{scratch}/t"
     one = spark.createDataFrame([("a", 1)], "k string, n long")
     two = spark.createDataFrame([("a", 2)], "k string, n long")
-    assert tables.commit(one, path, "b1")
-    assert not tables.commit(two, path, "b1")
+    log = tables.commit(one, path, "b1")
+    assert tables.commit(two, path, "b1") == log == tables.committed(spark, path)
     assert [tuple(r) for r in tables.read_current(spark, path).collect()] == [("a", 1)]
     tables.publish(two, path)
     assert [tuple(r) for r in tables.read_current(spark, path).collect()] == [("a", 2)]
