@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.keyed_scan import HOUR_US, Measure, keyed_prefix, time_bucket
+from ledgerflow.operators.keyed_scan import HOUR_US, Measure, keyed_prefix
 
 
 def last_change_per_key(changes: DataFrame, *, key: str = "key", ts: str = "ts",
@@ -54,12 +54,11 @@ def with_neighbours(changes: DataFrame, *, key: str = "key", ts: str = "ts",
     out = changes
     if previous:
         me = F.struct(F.col(value).isNull().alias("deleted"))
-        out = keyed_prefix(out.withColumn("_me", me), key, order, time_bucket(ts, bucket_width_us),
-                           [Measure("_prev", "last", "_me")], inclusive=False)
+        out = keyed_prefix(out.withColumn("_me", me), key, order, ts, [Measure("_prev", "last", "_me")],
+                           inclusive=False, bucket_width_us=bucket_width_us)
         out = out.withColumn("prev_deleted", F.col("_prev.deleted")).drop("_me", "_prev")
     if following:
-        out = keyed_prefix(out.withColumn("_at", F.col(ts)), key, order,
-                           time_bucket(ts, bucket_width_us),
-                           [Measure("next_ts", "last", "_at")], inclusive=False, descending=True)
+        out = keyed_prefix(out.withColumn("_at", F.col(ts)), key, order, ts, [Measure("next_ts", "last", "_at")],
+                           inclusive=False, descending=True, bucket_width_us=bucket_width_us)
         out = out.drop("_at")
     return out

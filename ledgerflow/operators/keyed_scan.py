@@ -4,8 +4,9 @@ A window partitioned by key puts every row of a key in one task, so one hot
 key holding a third of the rows would hold up the whole job. Instead the
 scan runs in two levels:
 
-1. Rows are grouped into (key, bucket) cells, where the bucket is a coarse,
-   order-preserving value such as the hour of the timestamp. Each cell is
+1. Rows are grouped into (key, bucket) cells, where the bucket is an
+   order-preserving slice of the timestamp: an hour, or a fraction of an
+   hour for keys whose volume would overfill an hourly cell. Each cell is
    summarised by a map-side-combined aggregate.
 2. A window over the summaries (one row per cell, so a key has at most one
    row per bucket) gives each cell the total of all earlier cells of its key.
@@ -52,22 +53,54 @@ def time_bucket(ts: str, width_us: int = HOUR_US) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(width_us))
 
 
-def keyed_prefix(df: DataFrame, key: list[str] | str, order: list[str], bucket: Column,
-                 measures: list[Measure], inclusive: bool = True,
-                 descending: bool = False, materialize: bool = True) -> DataFrame:
+def hot_key_splits(df: DataFrame, keys: list[str], ts: str, width_us: int, cell_rows: int,
+                   max_hot_keys: int) -> DataFrame:
+    """Keys whose rows per bucket would exceed ``cell_rows``, with a split factor.
+
+    A key with n rows over h buckets of its time span is split into
+    ceil(n / (h * cell_rows)) sub-buckets per bucket. Only the
+    ``max_hot_keys`` keys with the most rows are returned, so the table has
+    a proven size bound and can be broadcast.
+    """
+    micros = F.unix_micros(F.col(ts))
+    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"),
+                                  F.max(micros).alias("_hi"))
+    spans = F.floor((F.col("_hi") - F.col("_lo")) / F.lit(width_us)) + 1
+    split = F.ceil(F.col("_n") / (spans * F.lit(cell_rows)))
+    return (stats.where(F.col("_n") > F.lit(cell_rows)).withColumn("_split", split)
+            .where(F.col("_split") > 1)
+            .orderBy(F.col("_n").desc()).limit(max_hot_keys)
+            .select(*keys, F.col("_split").cast("bigint").alias("_split")))
+
+
+def keyed_prefix(df: DataFrame, key: list[str] | str, order: list[str], ts: str,
+                 measures: list[Measure], inclusive: bool = True, descending: bool = False,
+                 materialize: bool = True, bucket_width_us: int = HOUR_US,
+                 cell_rows: int = 2_000_000, max_hot_keys: int = 1000) -> DataFrame:
     """Add running aggregates per key, over rows sorted by ``order``.
 
-    ``order`` must be unique within a key and ``bucket`` must not decrease
-    along it. With ``inclusive`` the current row counts; otherwise only the
+    ``order`` must be unique within a key and start with the timestamp
+    ``ts``. With ``inclusive`` the current row counts; otherwise only the
     rows before it. With ``descending`` the scan runs from the last row back
     (a suffix scan). Keys must not be null. With ``materialize`` a batch
     input is checkpointed first when the session names a checkpoint folder
     (see the module notes); without one it is read twice.
+
+    Cells are ``bucket_width_us`` wide; a key that would put more than
+    ``cell_rows`` rows in a cell gets proportionally narrower cells (for up
+    to ``max_hot_keys`` keys, found by a map-side-combined count and
+    broadcast as a table of at most that many rows).
     """
     keys = [key] if isinstance(key, str) else list(key)
-    b = df.withColumn("_bucket", bucket)
-    if materialize:
-        b = materialized(b)
+    src = materialized(df) if materialize else df
+    if src.isStreaming:
+        b = src.withColumn("_bucket", time_bucket(ts, bucket_width_us))
+    else:
+        hot = hot_key_splits(src, keys, ts, bucket_width_us, cell_rows, max_hot_keys)
+        split = F.coalesce(F.col("_split"), F.lit(1))
+        b = (src.join(F.broadcast(hot), keys, "left")
+             .withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / (F.lit(bucket_width_us) / split)))
+             .drop("_split"))
 
     def ordered(c: str) -> Column:
         return F.col(c).desc() if descending else F.col(c).asc()

@@ -20,7 +20,7 @@ from ledgerflow.functions.numbers import wrap_int64
 from ledgerflow.functions.transactions import exact
 from ledgerflow.operators.asof import asof_lookup
 from ledgerflow.operators.changelog import current_table
-from ledgerflow.operators.keyed_scan import HOUR_US, Measure, keyed_prefix, time_bucket
+from ledgerflow.operators.keyed_scan import HOUR_US, Measure, keyed_prefix
 from ledgerflow.operators.records import distinct_records, keyed, keyed_with_value
 from ledgerflow.plans.transactions import CLASSIFIED_TRANSACTIONS_CTE, good_transactions
 from ledgerflow.plans.users import CHANGES_CTE
@@ -127,7 +127,8 @@ def purchase_context(purchases: DataFrame, good: DataFrame, changes: DataFrame |
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    scanned = keyed_prefix(union, "key", ["ts", "_side", "_id"], time_bucket("ts", bucket_width_us), measures)
+    scanned = keyed_prefix(union, "key", ["ts", "_side", "_id"], "ts", measures,
+                           bucket_width_us=bucket_width_us)
     out = scanned.where(F.col("_side") == PURCHASE).select(
         F.col("_id").alias("purchase_id"), "key", "ts",
         F.when(F.col("n") > 0, wrap_int64(F.col("_bal"))).alias("balance"),

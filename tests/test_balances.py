@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import codec
-from ledgerflow.operators.keyed_scan import Measure, keyed_prefix, time_bucket
+from ledgerflow.operators.keyed_scan import Measure, keyed_prefix
 from ledgerflow.plans import balances, transactions as tx
 from ledgerflow.sources import tables
 from tests.support import assert_same_rows, at, duck, landed
@@ -54,32 +54,44 @@ def test_encoded_balance_bytes(spark):
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "x", "y"]),
-                          st.integers(0, 20_000), st.integers(-50, 50)), min_size=1, max_size=60))
-def test_two_level_scan_equals_one_window(spark, rows):
-    # Made-up events: the bucket width is small so keys span many buckets.
+                          st.integers(0, 20_000), st.integers(-50, 50)), min_size=1, max_size=60),
+       st.sampled_from([2, 5, 2_000_000]))
+def test_two_level_scan_equals_one_window(spark, rows, cell_rows):
+    # Made-up events: narrow buckets and small cell budgets make keys span
+    # many cells, and hot keys get split further.
     data = [(k, i, at(s), a) for i, (k, s, a) in enumerate(rows)]
     df = spark.createDataFrame(data, "key string, id long, ts timestamp, amount long")
+    opts = dict(bucket_width_us=1_000_000_000, cell_rows=cell_rows)
     out = keyed_prefix(df.withColumn("_v", F.col("amount")).withColumn("_one", F.lit(1)), "key", ["ts", "id"],
-                       time_bucket("ts", 1_000_000_000),
-                       [Measure("total", "sum", "_v"), Measure("n", "count", "_one"),
-                        Measure("prev", "last", "id")], inclusive=True)
+                       "ts", [Measure("total", "sum", "_v"), Measure("n", "count", "_one"),
+                              Measure("prev", "last", "id")], **opts)
     got = {r.id: (r.total, r.n, r.prev) for r in out.collect()}
     pdf = pd.DataFrame(data, columns=["key", "id", "ts", "amount"]).sort_values(["key", "ts", "id"])
     pdf["total"] = pdf.groupby("key")["amount"].cumsum()
     pdf["n"] = pdf.groupby("key").cumcount() + 1
     assert got == {r.id: (r.total, r.n, r.id) for r in pdf.itertuples()}
-    before = keyed_prefix(df.withColumn("_v", F.col("amount")), "key", ["ts", "id"],
-                          time_bucket("ts", 1_000_000_000), [Measure("prev", "last", "id")], inclusive=False)
+    before = keyed_prefix(df, "key", ["ts", "id"], "ts", [Measure("prev", "last", "id")], inclusive=False, **opts)
     prev = {r.id: r.prev for r in before.collect()}
     pdf["prev"] = pdf.groupby("key")["id"].shift(1)
     assert prev == {r.id: (None if math.isnan(r.prev) else int(r.prev)) for r in pdf.itertuples()}
-    after = keyed_prefix(df, "key", ["ts", "id"], time_bucket("ts", 1_000_000_000),
-                         [Measure("nxt", "last", "id")], inclusive=False, descending=True)
+    after = keyed_prefix(df, "key", ["ts", "id"], "ts", [Measure("nxt", "last", "id")],
+                         inclusive=False, descending=True, **opts)
     nxt = {r.id: r.nxt for r in after.collect()}
     pdf["nxt"] = pdf.groupby("key")["id"].shift(-1)
     assert nxt == {r.id: (None if math.isnan(r.nxt) else int(r.nxt)) for r in pdf.itertuples()}
 
 
+def test_hot_keys_get_narrower_cells(spark):
+    # A made-up feed where one key holds most rows within one hour.
+    rows = [("hot", i, at(i % 3000), 1) for i in range(3000)] + [("cold", 10_000 + i, at(i), 1) for i in range(5)]
+    df = spark.createDataFrame(rows, "key string, id long, ts timestamp, amount long")
+    from ledgerflow.operators.keyed_scan import HOUR_US, hot_key_splits
+    splits = {r.key: r._split for r in hot_key_splits(df, ["key"], "ts", HOUR_US, 500, 10).collect()}
+    assert splits == {"hot": 6}
+    out = keyed_prefix(df, "key", ["ts", "id"], "ts", [Measure("n", "sum", "amount")], cell_rows=500)
+    assert {r.id: r.n for r in out.where("key = 'hot'").collect()}[2999] == 3000
+
+
 def test_queries_match_reference_sql(spark, odd_dir):
     for name in ["balance_final", "balance_running", "balance_at_time", "balance_daily_close",
                  "balance_records_encoded", "account_summary", "balance_enriched"]:
