@@ -10,15 +10,15 @@ from tests.support import assert_same_rows, at, duck, landed
 # and deleted before buying.
 U1 = "First=Joseph,Last=Doe,Email=joseph.doe@example.com"
 U2 = "First=Joseph,Last=Junior,Email=joseph.junior@example.com"
-U3 = "First=Kristian,Last=Fantin,GitHub=kristian"
+U3 = "First=Kara,Last=Vell,GitHub=kvell-example"
 U4 = "First=Alice"
 
 SCRIPT = [
     ("user", 1, "Joseph", U1), ("purchase", 2, "Joseph", "Apples and Bananas (1)"),
     ("purchase", 3, "bob", "Kafka Udemy Course (2)"), ("user", 4, "Joseph", U2),
-    ("purchase", 5, "Joseph", "Oranges (3)"), ("purchase", 6, "Kristian", "Computer (4)"),
-    ("user", 7, "Kristian", U3), ("purchase", 8, "Kristian", "Books (4)"),
-    ("user", 9, "Kristian", None), ("user", 10, "Lucas", U4), ("user", 11, "Lucas", None),
+    ("purchase", 5, "Joseph", "Oranges (3)"), ("purchase", 6, "Kara", "Computer (4)"),
+    ("user", 7, "Kara", U3), ("purchase", 8, "Kara", "Books (4)"),
+    ("user", 9, "Kara", None), ("user", 10, "Lucas", U4), ("user", 11, "Lucas", None),
     ("purchase", 12, "Lucas", "Apache Kafka Series (5)"),
 ]
 
