@@ -81,30 +81,31 @@ def bad_transactions(raw: DataFrame) -> DataFrame:
             .select("record_id", "ts", "key", "value", "reason"))
 
 
-def feed_figures(raw: DataFrame) -> DataFrame:
+def feed_figures(raw: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """One row of volume and quality figures for a transaction feed.
 
-    One aggregate over whole rows counts the copies of each record (copies
-    are equal in every column); a second, single-row aggregate classifies
-    and totals.
+    Volume comes from one aggregate over whole rows (copies are equal in
+    every column), with no JSON parsing; quality from the classified
+    records, which a job that already holds them (``records``, the output
+    of ``classified``) passes in instead of parsing again.
     """
     per_record = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_rows"))
-    usable = F.col("key").isNotNull() & F.col("value").isNotNull()
-    parsed = classify(per_record.where(usable)).select("record_id", "reason", "amount", F.lit(1).alias("_u"))
-    flags = per_record.select("record_id", "_rows", F.col("key").isNull().alias("_nk"),
-                              (F.col("key").isNotNull() & F.col("value").isNull()).alias("_nv"))
-    joined = flags.join(parsed, "record_id", "left")
-    return joined.agg(
+    volume = per_record.agg(
         F.sum("_rows").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("records"),
         (F.sum("_rows") - F.count(F.lit(1))).cast("bigint").alias("copies"),
-        F.count(F.when(F.col("_nk"), 1)).alias("null_keys"),
-        F.count(F.when(F.col("_nv"), 1)).alias("null_values"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("bad"),
-        F.count(F.when((F.col("_u") == 1) & F.col("reason").isNull(), 1)).alias("good"),
+        F.count_if(F.col("key").isNull()).alias("null_keys"),
+        F.count_if(F.col("key").isNotNull() & F.col("value").isNull()).alias("null_values"),
+        F.lit(1).alias("_one"))
+    cls = classified(raw) if records is None else records
+    quality = cls.agg(
+        F.count_if(F.col("reason").isNotNull()).alias("bad"),
+        F.count_if(F.col("reason").isNull()).alias("good"),
         F.coalesce(tx.sum_wrapped(F.when(F.col("reason").isNull(), F.col("amount"))),
                    F.lit(0).cast("bigint")).alias("total_amount"),
-    )
+        F.lit(1).alias("_one"))
+    return volume.join(quality, "_one").select("rows", "records", "copies", "null_keys", "null_values",
+                                               "bad", "good", "total_amount")
 
 
 def as_published_json(good: DataFrame) -> DataFrame:
@@ -169,9 +170,9 @@ def run_transactions_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -
     """Land raw transactions as a typed table with a quarantine and feed figures.
 
     Records are parsed once and kept (memory, then disk) while the typed
-    table and the quarantine are written; each run publishes new versions
-    of both, so a rerun leaves their contents unchanged. Returns the typed
-    table.
+    table, the quarantine and the feed figures are written. Each run
+    publishes a new version of each, so a rerun leaves their contents
+    unchanged. Returns the typed table.
     """
     once = classified(raw, keep_value=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -179,9 +180,9 @@ def run_transactions_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -
                                f"{out_dir}/transactions")
         tables.publish(once.where(F.col("reason").isNotNull())
                        .select("record_id", "ts", "key", "value", "reason"), f"{out_dir}/quarantine")
+        tables.publish(feed_figures(raw, once), f"{out_dir}/figures")
     finally:
         once.unpersist()
-    tables.publish(feed_figures(raw), f"{out_dir}/figures")
     return typed
 
 

@@ -117,6 +117,13 @@ def test_queries_match_reference_sql(spark, odd_dir):
         assert_same_rows(got, duck(odd_dir, getattr(tx, name.upper() + "_SQL")))
 
 
-def test_ingest_writes_typed_table_and_quarantine(spark, odd_dir):
-    got = tx.transactions_ingest(spark, odd_dir).toPandas()
+def test_ingest_writes_typed_table_quarantine_and_figures(spark, odd_dir, scratch):
+    from ledgerflow.sources import tables
+    from ledgerflow.sources.landed import read_landed
+    raw = read_landed(spark, odd_dir, "bank_transactions")
+    got = tx.run_transactions_ingest(spark, raw, scratch).toPandas()
     assert_same_rows(got, duck(odd_dir, tx.TRANSACTIONS_PARSED_SQL))
+    assert_same_rows(tables.read_current(spark, f"{scratch}/quarantine").toPandas(),
+                     duck(odd_dir, tx.TRANSACTIONS_INVALID_SQL))
+    assert_same_rows(tables.read_current(spark, f"{scratch}/figures").toPandas(),
+                     duck(odd_dir, tx.TRANSACTIONS_OBSERVED_SQL))
