@@ -70,15 +70,24 @@ def classified(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     return distinct_records(classify(usable, keep_value))
 
 
+def accepted(records: DataFrame) -> DataFrame:
+    """The good rows of classified records: record_id, ts, key, name, event_time, amount."""
+    return records.where(F.col("reason").isNull()).select(*GOOD_COLUMNS)
+
+
+def rejected(records: DataFrame) -> DataFrame:
+    """The bad rows of classified records (kept with their value): record_id, ts, key, value, reason."""
+    return records.where(F.col("reason").isNotNull()).select("record_id", "ts", "key", "value", "reason")
+
+
 def good_transactions(raw: DataFrame) -> DataFrame:
     """Good records: record_id, ts, key, name, event_time, amount."""
-    return classified(raw).where(F.col("reason").isNull()).select(*GOOD_COLUMNS)
+    return accepted(classified(raw))
 
 
 def bad_transactions(raw: DataFrame) -> DataFrame:
     """Bad records with their reason: record_id, ts, key, value, reason."""
-    return (classified(raw, keep_value=True).where(F.col("reason").isNotNull())
-            .select("record_id", "ts", "key", "value", "reason"))
+    return rejected(classified(raw, keep_value=True))
 
 
 def feed_figures(raw: DataFrame, records: DataFrame | None = None) -> DataFrame:
@@ -176,10 +185,8 @@ def run_transactions_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -
     """
     once = classified(raw, keep_value=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        typed = tables.publish(once.where(F.col("reason").isNull()).select(*GOOD_COLUMNS),
-                               f"{out_dir}/transactions")
-        tables.publish(once.where(F.col("reason").isNotNull())
-                       .select("record_id", "ts", "key", "value", "reason"), f"{out_dir}/quarantine")
+        typed = tables.publish(accepted(once), f"{out_dir}/transactions")
+        tables.publish(rejected(once), f"{out_dir}/quarantine")
         tables.publish(feed_figures(raw, once), f"{out_dir}/figures")
     finally:
         once.unpersist()
