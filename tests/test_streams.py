@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from ledgerflow.plans import balances, users, words
 from ledgerflow.plans.enrichment import ENRICH_JOB_SQL
 from ledgerflow.sources import tables
@@ -100,3 +102,32 @@ def test_balance_stream_reports_feed_metrics(spark, odd_dir, scratch):
     seen = sum(p["observedMetrics"]["balance_feed"]["rows"] for p in q.recentProgress
                if "balance_feed" in p.get("observedMetrics", {}))
     assert seen == sum(part.num_rows for _, part in staged)
+
+
+def test_enrich_stream_recovers_from_a_failure_between_its_two_sinks(spark, odd_dir, scratch, monkeypatch):
+    out = f"{scratch}/out"
+    changes_src, purchases_src = f"{scratch}/changes", f"{scratch}/purchases"
+    staged_c = stage_slices(odd_dir, "user_changes", changes_src, CUTS)
+    staged_p = stage_slices(odd_dir, "user_purchases", purchases_src, CUTS)
+    publish(staged_c, 0, len(staged_c))
+    publish(staged_p, 0, len(staged_p))
+    real = tables.commit
+
+    def failing(df, path, batch_id, log=None):
+        if "/inner_join" in path:
+            raise RuntimeError("simulated failure between the two sinks")
+        return real(df, path, batch_id, log)
+
+    def start():
+        return se.start_enrich_stream(stream_landed(spark, changes_src, "user_changes", 2),
+                                      stream_landed(spark, purchases_src, "user_purchases", 2),
+                                      out, f"{out}/_checkpoint")
+    monkeypatch.setattr(tables, "commit", failing)
+    with pytest.raises(Exception):
+        start().awaitTermination()
+    assert tables.read_batches(spark, f"{out}/inner_join") is None
+    monkeypatch.setattr(tables, "commit", real)
+    start().awaitTermination()
+    expected = duck(odd_dir, ENRICH_JOB_SQL)
+    assert_same_rows(se.read_enriched(spark, out).toPandas(), expected)
+    assert_same_rows(se.read_enriched(spark, out, "inner_join").toPandas(), expected[expected["matched"]])
