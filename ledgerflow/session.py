@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,10 +15,23 @@ JOB_CONF = {
 }
 
 
+PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings in JOB_CONF to a session and return it."""
+    """Apply the settings in JOB_CONF to a session and return it.
+
+    In local runs, Python workers are also pointed at this package, so the
+    Pandas-backed steps import it whatever the working directory; on a
+    cluster, ship the package with ``--py-files``.
+    """
     for name, value in JOB_CONF.items():
         spark.conf.set(name, value)
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        paths = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+        if PACKAGE_ROOT not in paths:
+            sc.environment["PYTHONPATH"] = os.pathsep.join([*paths, PACKAGE_ROOT])
     return spark
 
 
