@@ -179,7 +179,7 @@ def count_contexts(encoded: DataFrame, dishes: int) -> DataFrame:
     return encoded.select("codes").mapInPandas(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
 
 
-def score_texts(docs: DataFrame, training: Column, common: int = 150_000, dishes: int = 8_000) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, common: int = 100_000, dishes: int = 2_000) -> DataFrame:
     """Log10 probabilities of every whole text under a unigram base and the Pitman-Yor model.
 
     ``training`` marks the documents to learn from; all their words count.
