@@ -110,9 +110,9 @@ def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     share = F.col("taken") / F.greatest("size", F.lit(1))
     chance = F.pmod(F.xxhash64("doc_id", F.lit(seed + 3)), F.lit(1 << 30)) / (1 << 30)
     copies = mix_sources(docs, seed=seed).select(F.col("doc_id").alias("_id"), (F.floor(share) + (chance < share - F.floor(share)).cast("int")).alias("_copies"))
-    copies = copies.where("_copies > 0").groupBy("_id").agg(F.max("_copies").alias("_copies"))
-    return (docs.join(copies, F.col("doc_id") == F.col("_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns))
+    copies = copies.where("_copies > 0").groupBy("_id").agg(F.max("_copies").cast("int").alias("_copies"))
+    whole = docs.select(F.col("doc_id").alias("_id"), F.struct(*docs.columns).alias("doc"))  # other columns may have any name
+    return whole.join(copies, "_id").select("doc", F.explode(F.sequence(F.lit(1), "_copies"))).select("doc.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
