@@ -57,23 +57,12 @@ def long_from_parts(integral: Column, as_double: Column) -> Column:
     """A long from integral_text (low 64 bits) or, failing that, a double
     (truncated, saturating beyond the long range). Pass column references:
     each argument is used more than once."""
-    from_double = (F.when(F.abs(as_double) < F.lit(9.2e18), as_double.cast("bigint"))
+    from_double = (F.when((as_double >= F.lit(-2.0 ** 63)) & (as_double < F.lit(2.0 ** 63)), as_double.cast("bigint"))
                    .when(as_double > 0, F.lit(2 ** 63 - 1).cast("bigint"))
                    .when(as_double < 0, F.lit(-(2 ** 63)).cast("bigint")))
     return F.when(integral.isNotNull(), digits_low64(integral)).otherwise(from_double)
 
 
-def number_text_to_long(text: Column) -> Column:
-    """Read number text as a long, truncating fractions toward zero.
-
-    Integers keep their low 64 bits. Exponent forms go through a double and
-    saturate beyond the long range. Text that is not a number gives null.
-    ``text`` should be a column reference; plans that derive the text first
-    stage it in its own projection (see ledgerflow.plans.transactions).
-    """
-    return long_from_parts(integral_text(text), exponent_double(text))
-
-
 def java_trim(col: Column) -> Column:
     """Strip leading and trailing characters up to U+0020, as Java's String.trim does."""
     return F.regexp_replace(col, r"^[\x00-\x20]+|[\x00-\x20]+$", "")

@@ -5,29 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode Final_Sigma context for capital sigma: preceded by a cased letter
-# (case-ignorable marks may sit between) and not followed by one.
-_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
-_CASE_IGNORABLE = r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'’.:·"
-FINAL_SIGMA_PATTERN = (
-    rf"(?<=[{_CASED}][{_CASE_IGNORABLE}]{{0,16}})Σ"
-    rf"(?![{_CASE_IGNORABLE}]*[{_CASED}])"
-)
-
-
-def lower_full(col: Column | str) -> Column:
-    """Lower-case by the Unicode default full mapping, final sigma included.
-
-    Spark's ``lower`` maps capital sigma to the medial form everywhere, so a
-    word-final capital sigma is turned into the final form first. The regex
-    only runs on values that hold a capital sigma.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    fixed = F.when(F.instr(c, "Σ") > 0,
-                   F.regexp_replace(c, FINAL_SIGMA_PATTERN, "ς")).otherwise(c)
-    return F.lower(fixed)
-
-
 def split_spaces(col: Column | str) -> Column:
     """Split on U+0020 only: leading and inner empty tokens stay, trailing ones go.
 
@@ -42,5 +19,5 @@ def split_spaces(col: Column | str) -> Column:
 
 
 def tokens(col: Column | str) -> Column:
-    """Array of lower-cased tokens of a line."""
-    return split_spaces(lower_full(col))
+    """Array of lower-cased tokens of a line. Spark's lower maps a word-final capital sigma to the final form."""
+    return split_spaces(F.lower(col))

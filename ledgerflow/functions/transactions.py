@@ -12,16 +12,23 @@ NOT_OBJECT = "not_object"
 NO_AMOUNT = "no_amount"
 
 # Sender time: ISO-8601 UTC with 0 to 9 fraction digits and a trailing Z.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
 
 def parsed_json(value: Column) -> Column:
-    """The value as a variant; null when it is not valid JSON.
+    """The value as a variant; null when it is not one valid JSON value.
+
+    Spark's parser stops after the first value and ignores what follows. So
+    the value is parsed as the only element of an array. Text that closes
+    that array itself must also parse as a field of an object.
 
     Repeated fields keep their last occurrence when the session sets
     ``spark.sql.variant.allowDuplicateKeys`` (see ledgerflow.session).
     """
-    return F.try_parse_json(value)
+    alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
+    single = F.try_variant_get(alone, "$[1]", "variant").isNull() & (~F.contains(value, F.lit("]")) | as_field)
+    return F.when(single, F.try_variant_get(alone, "$[0]", "variant"))
 
 
 def is_json_object(value: Column) -> Column:

@@ -19,20 +19,6 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def is_coarse(df: DataFrame) -> bool:
-    """True when a batch plan has fewer input splits than the cluster has cores.
-
-    Large inputs arrive in many splits; a table in a few unsplittable files
-    would otherwise run its per-row work in a few tasks.
-    """
-    if df.isStreaming:
-        return False
-    try:
-        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return False
-
-
 def keyed(df: DataFrame, key: str = "key") -> DataFrame:
     """Rows whose key is set."""
     return df.where(F.col(key).isNotNull())

@@ -72,7 +72,7 @@ def figures(raw_purchases: DataFrame, raw_changes: DataFrame) -> DataFrame:
     usable = F.col("key").isNotNull() & F.col("value").isNotNull()
     looked = enrich_asof(per_purchase.where(usable), raw_changes).select("purchase_id", "matched")
     p = (per_purchase.join(looked, "purchase_id", "left")
-         .agg(F.sum("_rows").cast("bigint").alias("rows"),
+         .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
               F.count(F.lit(1)).alias("purchases"),
               F.count(F.when(~usable, 1)).alias("skipped"),
               F.count(F.when(F.col("matched"), 1)).alias("matched"),

@@ -18,7 +18,7 @@ from ledgerflow import session
 from ledgerflow.functions import formats
 from ledgerflow.functions import transactions as tx
 from ledgerflow.functions.numbers import exponent_double, integral_text
-from ledgerflow.operators.records import distinct_records, is_coarse, keyed_with_value
+from ledgerflow.operators.records import distinct_records, keyed_with_value
 from ledgerflow.sources import tables
 from ledgerflow.sources.landed import read_landed
 
@@ -58,16 +58,13 @@ def classify(records: DataFrame, keep_value: bool = False) -> DataFrame:
 def classified(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     """One classified row per distinct record with key and value set.
 
-    The null filter reaches the Parquet scan. Parsing normally runs before
-    the de-duplicating shuffle, so only typed columns cross it (plus the
-    raw value when ``keep_value``); when the input comes in fewer splits
-    than there are cores, it runs after the shuffle instead, so every core
-    parses.
+    The null filter reaches the Parquet scan. Parsing runs before the
+    de-duplicating shuffle, so only typed columns cross it (plus the raw
+    value when ``keep_value``). The parsed fields pass through ``inline``,
+    which keeps later filters from being copied below the parse.
     """
-    usable = keyed_with_value(raw)
-    if is_coarse(usable):
-        return classify(distinct_records(usable), keep_value)
-    return distinct_records(classify(usable, keep_value))
+    parsed = classify(keyed_with_value(raw), keep_value)
+    return distinct_records(parsed.select(F.inline(F.array(F.struct(*parsed.columns)))))
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -100,9 +97,9 @@ def feed_figures(raw: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """
     per_record = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_rows"))
     volume = per_record.agg(
-        F.sum("_rows").cast("bigint").alias("rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("records"),
-        (F.sum("_rows") - F.count(F.lit(1))).cast("bigint").alias("copies"),
+        (F.coalesce(F.sum("_rows"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("copies"),
         F.count_if(F.col("key").isNull()).alias("null_keys"),
         F.count_if(F.col("key").isNotNull() & F.col("value").isNull()).alias("null_values"),
         F.lit(1).alias("_one"))

@@ -94,7 +94,7 @@ def case_variants(change_keys: DataFrame, purchase_keys: DataFrame) -> DataFrame
                .unionByName(purchase_keys.select("key", F.lit(0).alias("_c"), F.lit(1).alias("_p")))
                .groupBy("key").agg(F.sum("_c").cast("bigint").alias("changes"),
                                    F.sum("_p").cast("bigint").alias("purchases")))
-    folded = per_key.withColumn("folded", F.trim(text.lower_full(F.col("key"))))
+    folded = per_key.withColumn("folded", F.trim(F.lower("key")))
     spellings = F.count(F.lit(1)).over(Window.partitionBy("folded"))
     return (folded.withColumn("_n", spellings).where(F.col("_n") > 1)
             .select("folded", "key", "changes", "purchases"))

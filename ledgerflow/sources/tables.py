@@ -38,7 +38,9 @@ def committed(spark: SparkSession, path: str) -> list[tuple[int, str, str]]:
     """
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/{COMMITS}")
-    except AnalysisException:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted((r.seq, r.batch_id, r.folder) for r in log.select("seq", "batch_id", "folder").collect())
 
@@ -89,9 +91,22 @@ def write_keyed_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Publish one micro-batch of keyed updates, tagged with its batch id.
 
     A micro-batch replayed after a failure carries the same rows, so a
-    batch already committed is skipped.
+    committed one is not written again. It is still read to its end, because
+    Spark accepts a stateful batch only once all of its state is stored. The
+    stream's identity is kept with each commit: a stream with a new checkpoint
+    would count its batches from 0 again, so it may not go on in the folder
+    of another stream.
     """
-    commit(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, str(batch_id))
+    spark = df.sparkSession
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+    log = committed(spark, path)
+    if {b.rpartition("/")[0] for _, b, _ in log} - {stream, ""}:
+        raise ValueError(f"{path} holds the output of another stream; start this one in a new folder")
+    name = f"{stream}/{batch_id}"
+    if is_committed(log, name):
+        df.write.format("noop").mode("overwrite").save()
+    else:
+        commit(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, name, log)
 
 
 def read_keyed_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
@@ -115,7 +130,7 @@ def write_changelog(df: DataFrame, path: str, key: str = "key", order: tuple[str
     and a reader replaying files in name order sees each key's changes in
     order. Returns the published version.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = (df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
+    by = [F.col(key), *[F.col(c) for c in order]]
+    ordered = ((df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by))
                .sortWithinPartitions(key, *order))
     return publish(ordered, path)

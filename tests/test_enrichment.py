@@ -5,21 +5,18 @@ from ledgerflow.plans import enrichment
 from ledgerflow.sources import tables as stored
 from tests.support import assert_same_rows, at, duck, landed
 
-# Made-up users and purchases, following five scenarios: an update, an unknown
-# user, a user created after a purchase and later deleted, and a user created
-# and deleted before buying.
-U1 = "First=Joseph,Last=Doe,Email=joseph.doe@example.com"
-U2 = "First=Joseph,Last=Junior,Email=joseph.junior@example.com"
-U3 = "First=Kara,Last=Vell,GitHub=kvell-example"
-U4 = "First=Alice"
+# Made-up users and purchases for this test. Mira buys before and after a change of
+# her info; Tobin's account is closed before he buys and opened again later; Ansel
+# is never a user; Petra buys first and signs up afterwards.
+MIRA, MIRA_MOVED = "First=Mira,Phone=555-0101", "First=Mira,Phone=555-0199"
+TOBIN, PETRA = "First=Tobin,Bio=plays the viola", "First=Petra"
 
 SCRIPT = [
-    ("user", 1, "Joseph", U1), ("purchase", 2, "Joseph", "Apples and Bananas (1)"),
-    ("purchase", 3, "bob", "Kafka Udemy Course (2)"), ("user", 4, "Joseph", U2),
-    ("purchase", 5, "Joseph", "Oranges (3)"), ("purchase", 6, "Kara", "Computer (4)"),
-    ("user", 7, "Kara", U3), ("purchase", 8, "Kara", "Books (4)"),
-    ("user", 9, "Kara", None), ("user", 10, "Lucas", U4), ("user", 11, "Lucas", None),
-    ("purchase", 12, "Lucas", "Apache Kafka Series (5)"),
+    ("user", 1, "mira", MIRA), ("user", 2, "tobin", TOBIN), ("purchase", 3, "petra", "Garden hose (1)"),
+    ("user", 4, "tobin", None), ("purchase", 5, "mira", "Desk lamp (2)"), ("purchase", 6, "tobin", "Viola strings (4)"),
+    ("user", 7, "mira", MIRA_MOVED), ("purchase", 8, "ansel", "Tea towels (6)"), ("user", 9, "petra", PETRA),
+    ("purchase", 10, "mira", "Moving boxes (20)"), ("user", 11, "tobin", TOBIN), ("purchase", 12, "petra", "Watering can (1)"),
+    ("user", 13, "petra", None),
 ]
 
 
@@ -30,28 +27,25 @@ def tables(spark, script):
     return enrichment.distinct_purchases(purchases), changes
 
 
-def test_five_scenarios_as_of(spark):
+def test_purchases_see_the_users_of_their_time(spark):
     purchases, changes = tables(spark, SCRIPT)
-    got = {r.purchase_id: r.value for r in enrichment.enrich_asof(purchases, changes).collect()}
-    assert got == {
-        2: f"Purchase=Apples and Bananas (1),UserInfo=[{U1}]",
-        3: "Purchase=Kafka Udemy Course (2),UserInfo=null",
-        5: f"Purchase=Oranges (3),UserInfo=[{U2}]",
-        6: "Purchase=Computer (4),UserInfo=null",
-        8: f"Purchase=Books (4),UserInfo=[{U3}]",
-        12: "Purchase=Apache Kafka Series (5),UserInfo=null",
+    rows = enrichment.enrich_asof(purchases, changes).collect()
+    assert {r.purchase_id: r.value for r in rows} == {
+        3: "Purchase=Garden hose (1),UserInfo=null",
+        5: f"Purchase=Desk lamp (2),UserInfo=[{MIRA}]",
+        6: "Purchase=Viola strings (4),UserInfo=null",
+        8: "Purchase=Tea towels (6),UserInfo=null",
+        10: f"Purchase=Moving boxes (20),UserInfo=[{MIRA_MOVED}]",
+        12: f"Purchase=Watering can (1),UserInfo=[{PETRA}]",
     }
-    reasons = {r.purchase_id: r.reason for r in enrichment.enrich_asof(purchases, changes).collect()}
-    assert reasons == {2: None, 3: "never", 5: None, 6: "never", 8: None, 12: "deleted"}
+    assert {r.purchase_id: r.reason for r in rows} == {3: "never", 5: None, 6: "deleted", 8: "never", 10: None, 12: None}
 
 
-def test_five_scenarios_on_the_snapshot(spark):
+def test_a_snapshot_gives_all_purchases_the_users_of_today(spark):
     purchases, changes = tables(spark, SCRIPT)
-    rows = enrichment.enrich_snapshot(purchases, current_table(changes)).collect()
-    matched = {r.purchase_id for r in rows if r.matched}
-    assert matched == {2, 5}
-    assert {r.purchase_id for r in rows} == {2, 3, 5, 6, 8, 12}
-    assert next(r.value for r in rows if r.purchase_id == 2) == f"Purchase=Apples and Bananas (1),UserInfo=[{U2}]"
+    rows = {r.purchase_id: r for r in enrichment.enrich_snapshot(purchases, current_table(changes)).collect()}
+    assert {i for i, r in rows.items() if r.matched} == {5, 6, 10}
+    assert rows[5].value == f"Purchase=Desk lamp (2),UserInfo=[{MIRA_MOVED}]"
 
 
 @pytest.mark.parametrize("script,expected", [
@@ -122,5 +116,5 @@ def test_job_rerun_after_failure_between_writes(spark, scratch, monkeypatch):
     enrichment.run_enrich_job(spark, purchases, changes, scratch)
     left = stored.read_current(spark, f"{scratch}/left_join").collect()
     inner = stored.read_current(spark, f"{scratch}/inner_join").collect()
-    assert sorted(r.purchase_id for r in left) == [2, 3, 5, 6, 8, 12]
-    assert sorted(r.purchase_id for r in inner) == [2, 5, 8]
+    assert sorted(r.purchase_id for r in left) == [3, 5, 6, 8, 10, 12]
+    assert sorted(r.purchase_id for r in inner) == [5, 10, 12]

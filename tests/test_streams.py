@@ -131,3 +131,25 @@ def test_enrich_stream_recovers_from_a_failure_between_its_two_sinks(spark, odd_
     expected = duck(odd_dir, ENRICH_JOB_SQL)
     assert_same_rows(se.read_enriched(spark, out).toPandas(), expected)
     assert_same_rows(se.read_enriched(spark, out, "inner_join").toPandas(), expected[expected["matched"]])
+
+
+def test_a_stream_goes_on_after_a_crash_behind_its_last_write(spark, odd_dir, scratch, monkeypatch):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    staged = stage_slices(odd_dir, "text_lines", src, CUTS)
+    publish(staged, 0, len(staged))
+    write = tables.write_keyed_batch
+
+    def written_then_lost(df, path, batch_id):
+        write(df, path, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("made-up crash behind the write")
+
+    start = lambda checkpoint: sw.start_word_count_stream(stream_landed(spark, src, "text_lines", 1), out, checkpoint)
+    monkeypatch.setattr(tables, "write_keyed_batch", written_then_lost)
+    with pytest.raises(Exception, match="made-up crash"):
+        start(f"{scratch}/checkpoint").awaitTermination()
+    monkeypatch.setattr(tables, "write_keyed_batch", write)
+    start(f"{scratch}/checkpoint").awaitTermination()
+    assert_same_rows(sw.read_word_counts(spark, out).toPandas(), duck(odd_dir, words.WORD_COUNT_SQL))
+    with pytest.raises(Exception, match="another stream"):
+        start(f"{scratch}/new-checkpoint").awaitTermination()

@@ -127,3 +127,21 @@ def test_ingest_writes_typed_table_quarantine_and_figures(spark, odd_dir, scratc
                      duck(odd_dir, tx.TRANSACTIONS_INVALID_SQL))
     assert_same_rows(tables.read_current(spark, f"{scratch}/figures").toPandas(),
                      duck(odd_dir, tx.TRANSACTIONS_OBSERVED_SQL))
+
+
+def test_text_after_the_json_value_is_malformed(spark):
+    values = {1: '{"amount":1}{"amount":2}', 2: '{"amount":1}}', 3: '{"amount":1},{"amount":2}', 4: '{"amount":1}],[1', 5: ' {"amount":1,"tags":[1]} ', 6: ""}
+    rows = [(i, at(i), "a", v) for i, v in values.items()]
+    got = {r.record_id: r.reason for r in tx.bad_transactions(landed(spark, "bank_transactions", rows)).collect()}
+    assert got == {1: "malformed", 2: "malformed", 3: "malformed", 4: "malformed", 6: "malformed"}
+
+
+def test_amounts_near_the_long_limits_and_times_with_a_line_break(spark):
+    rows = [(1, at(1), "a", '{"amount":"9.21e18"}'), (2, at(2), "a", '{"amount":"-9.21e18"}'), (3, at(3), "a", '{"amount":"1e20","time":"2026-03-01T00:00:00Z\\n"}')]
+    got = {r.record_id: (r.amount, r.event_time) for r in tx.good_transactions(landed(spark, "bank_transactions", rows)).collect()}
+    assert got == {1: (9210000000000000000, None), 2: (-9210000000000000000, None), 3: (2 ** 63 - 1, None)}
+
+
+def test_figures_of_an_empty_feed_are_zero(spark):
+    row = tx.feed_figures(landed(spark, "bank_transactions", [])).first()
+    assert set(row.asDict().values()) == {0}

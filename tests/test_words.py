@@ -63,7 +63,7 @@ def test_tokens_rejoin_to_the_line(spark, lines):
                                  lambda s: s["word"]), " ").alias("joined")).collect()
     joined = {r.line_id: r.joined for r in toks}
     lowered = {r.i: r.low for r in raw.select(F.col("line_id").alias("i"),
-                                                 F.rtrim(text.lower_full(F.col("value"))).alias("low")).collect()}
+                                                 F.rtrim(F.lower("value")).alias("low")).collect()}
     for i, line in enumerate(lines):
         if line.strip(" ") == "" and line != "":
             assert i not in joined
