@@ -210,9 +210,9 @@ def training_pages(number: int = 240, seed: int = 3) -> list[str]:
 
 
 def main_text(html: str | None, model: BlockModel) -> str:
-    """The main text of a page: its main blocks in page order, one to a line."""
+    """The main text of a page: its main blocks in page order, with an empty line between them."""
     blocks = leaf_blocks(html)
-    return "\n".join(b.text for b, main in zip(blocks, model.main_blocks(blocks), strict=True) if main)
+    return "\n\n".join(b.text for b, main in zip(blocks, model.main_blocks(blocks), strict=True) if main)
 
 
 def extract_text(pages: DataFrame, model: BlockModel | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ PAGE = """<html><head><title>no</title><script>var a = "</p>";</script></head><b
 def test_main_text_of_odd_pages(spark):
     table = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (3, "", ""), (4, "u", "<p"), (5, "u", "</div></p><article><p>Left open at the end.")], "page_id long, url string, html string")
     got = {r.page_id: r for r in pages.extract_text(table).collect()}
-    assert got[1].text == "A & B\nFirst line goes on.\nSecond <b> line."
+    assert got[1].text == "A & B\n\nFirst line goes on.\n\nSecond <b> line."
     assert got[5].text == "Left open at the end." and got[2].text == got[3].text == ""
     assert all(r.n_chars == len(r.text) for r in got.values())
     assert pages.extract_text(table.limit(0)).count() == 0
