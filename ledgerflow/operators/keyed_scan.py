@@ -4,17 +4,17 @@ A window partitioned by key puts every row of a key in one task, so one hot
 key holding a third of the rows would hold up the whole job. Instead the
 scan runs in two levels:
 
-1. Rows are grouped into (key, bucket) cells, where the bucket is an
-   order-preserving slice of the timestamp: an hour, or a fraction of an
-   hour for keys whose volume would overfill an hourly cell. Each cell is
-   summarised by a map-side-combined aggregate.
-2. A window over the summaries (one row per cell, so a key has at most one
-   row per bucket) gives each cell the total of all earlier cells of its key.
-3. A window partitioned by (key, bucket) finishes the scan inside each cell,
-   starting from that offset.
+1. Rows are grouped into cells: a key's rows of one hour. A crowded hour is cut
+   into several cells at some of its own rows, so a burst, or many rows with
+   the same timestamp, are spread too. Each cell is summarised by a
+   map-side-combined aggregate.
+2. A window over the summaries (one row per cell) gives each cell the total
+   of all earlier cells of its key.
+3. A window partitioned by cell finishes the scan inside each cell, starting
+   from that offset.
 
 Only step 3 shuffles the full rows, and it spreads a hot key over as many
-tasks as it has buckets. The result is exactly that of a single window
+tasks as it has cells. The result is exactly that of a single window
 partitioned by key.
 
 Steps 1 and 3 both read the input, and Spark does not share the work
@@ -53,30 +53,34 @@ def time_bucket(ts: str, width_us: int = HOUR_US) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(width_us))
 
 
-def hot_key_splits(df: DataFrame, keys: list[str], ts: str, width_us: int, cell_rows: int,
-                   max_hot_keys: int) -> DataFrame:
-    """Keys whose rows per bucket would exceed ``cell_rows``, with a split factor.
+def with_cells(df: DataFrame, keys: list[str], order: list[str], ts: str, width_us: int, cell_rows: int,
+               broadcast_cuts: int = 100_000) -> DataFrame:
+    """Add the cell of each row as ``_bucket`` (its slice of time) and ``_part`` (its place in that slice).
 
-    A key with n rows over h buckets of its time span is split into
-    ceil(n / (h * cell_rows)) sub-buckets per bucket. Only the
-    ``max_hot_keys`` keys with the most rows are returned, so the table has
-    a proven size bound and can be broadcast.
+    About one row in ``cell_rows`` is a cut, chosen by a hash of its key and
+    order, so every run chooses the same ones. A row's part is the number of
+    cuts of its key and bucket up to the row itself. A crowded bucket thus falls
+    into parts of ``cell_rows`` rows on average, wherever its rows lie.
+
+    The cuts are counted first: up to ``broadcast_cuts`` of them are
+    broadcast, more are joined as Spark sees fit.
     """
-    micros = F.unix_micros(F.col(ts))
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"),
-                                  F.max(micros).alias("_hi"))
-    spans = F.floor((F.col("_hi") - F.col("_lo")) / F.lit(width_us)) + 1
-    split = F.ceil(F.col("_n") / (spans * F.lit(cell_rows)))
-    return (stats.where(F.col("_n") > F.lit(cell_rows)).withColumn("_split", split)
-            .where(F.col("_split") > 1)
-            .orderBy(F.col("_n").desc()).limit(max_hot_keys)
-            .select(*keys, F.col("_split").cast("bigint").alias("_split")))
+    rows = df.withColumn("_bucket", time_bucket(ts, width_us))
+    place = F.struct(*order)
+    cuts = materialized(rows.where(F.pmod(F.xxhash64(*keys, *order), F.lit(cell_rows)) == 0)
+                        .select(*keys, "_bucket", place.alias("_cut")))
+    crowded = cuts.groupBy(*keys, "_bucket").agg(F.collect_list("_cut").alias("_cuts"))
+    if cuts.count() <= broadcast_cuts:
+        crowded = F.broadcast(crowded)
+    part = F.size(F.filter("_cuts", lambda cut: cut <= place))
+    return (rows.join(crowded, [*keys, "_bucket"], "left")
+            .withColumn("_part", F.when(F.col("_cuts").isNull(), 0).otherwise(part)).drop("_cuts"))
 
 
 def keyed_prefix(df: DataFrame, key: list[str] | str, order: list[str], ts: str,
                  measures: list[Measure], inclusive: bool = True, descending: bool = False,
                  materialize: bool = True, bucket_width_us: int = HOUR_US,
-                 cell_rows: int = 2_000_000, max_hot_keys: int = 1000) -> DataFrame:
+                 cell_rows: int = 1_000_000) -> DataFrame:
     """Add running aggregates per key, over rows sorted by ``order``.
 
     ``order`` must be unique within a key and start with the timestamp
@@ -86,21 +90,13 @@ def keyed_prefix(df: DataFrame, key: list[str] | str, order: list[str], ts: str,
     input is checkpointed first when the session names a checkpoint folder
     (see the module notes); without one it is read twice.
 
-    Cells are ``bucket_width_us`` wide; a key that would put more than
-    ``cell_rows`` rows in a cell gets proportionally narrower cells (for up
-    to ``max_hot_keys`` keys, found by a map-side-combined count and
-    broadcast as a table of at most that many rows).
+    Cells are ``bucket_width_us`` wide; those with many more than ``cell_rows``
+    rows are cut into several (see ``with_cells``).
     """
     keys = [key] if isinstance(key, str) else list(key)
     src = materialized(df) if materialize else df
-    if src.isStreaming:
-        b = src.withColumn("_bucket", time_bucket(ts, bucket_width_us))
-    else:
-        hot = hot_key_splits(src, keys, ts, bucket_width_us, cell_rows, max_hot_keys)
-        split = F.coalesce(F.col("_split"), F.lit(1))
-        b = (src.join(F.broadcast(hot), keys, "left")
-             .withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / (F.lit(bucket_width_us) / split)))
-             .drop("_split"))
+    b = with_cells(src, keys, order, ts, bucket_width_us, cell_rows)
+    cell = ["_bucket", "_part"]
 
     def ordered(c: str) -> Column:
         return F.col(c).desc() if descending else F.col(c).asc()
@@ -118,21 +114,21 @@ def keyed_prefix(df: DataFrame, key: list[str] | str, order: list[str], ts: str,
             cell_aggs.append(pick(c, F.when(c.isNotNull(), rank)).alias(f"_cell_{m.out}"))
         else:
             raise ValueError(f"unknown measure kind {m.kind!r}")
-    cells = b.groupBy(*keys, "_bucket").agg(*cell_aggs)
+    cells = b.groupBy(*keys, *cell).agg(*cell_aggs)
 
-    before = Window.partitionBy(*keys).orderBy(ordered("_bucket")) \
+    before = Window.partitionBy(*keys).orderBy(*[ordered(c) for c in cell]) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = [F.col(k) for k in keys] + [F.col("_bucket")]
+    offsets = [F.col(c) for c in [*keys, *cell]]
     for m in measures:
-        cell = F.col(f"_cell_{m.out}")
+        total = F.col(f"_cell_{m.out}")
         if m.kind == "last":
-            offsets.append(F.last(cell, ignorenulls=True).over(before).alias(f"_off_{m.out}"))
+            offsets.append(F.last(total, ignorenulls=True).over(before).alias(f"_off_{m.out}"))
         else:
-            offsets.append(F.sum(cell).over(before).alias(f"_off_{m.out}"))
-    joined = b.join(cells.select(*offsets), on=[*keys, "_bucket"], how="inner")
+            offsets.append(F.sum(total).over(before).alias(f"_off_{m.out}"))
+    joined = b.join(cells.select(*offsets), on=[*keys, *cell], how="inner")
 
     end = 0 if inclusive else -1
-    within = Window.partitionBy(*keys, "_bucket").orderBy(*[ordered(c) for c in order]) \
+    within = Window.partitionBy(*keys, *cell).orderBy(*[ordered(c) for c in order]) \
         .rowsBetween(Window.unboundedPreceding, end)
     out = joined
     for m in measures:
@@ -144,4 +140,4 @@ def keyed_prefix(df: DataFrame, key: list[str] | str, order: list[str], ts: str,
         else:
             val = F.coalesce(F.last(c, ignorenulls=True).over(within), off)
         out = out.withColumn(m.out, val)
-    return out.drop("_bucket", *[f"_off_{m.out}" for m in measures])
+    return out.drop(*cell, *[f"_off_{m.out}" for m in measures])

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import codec
-from ledgerflow.operators.keyed_scan import Measure, keyed_prefix
+from ledgerflow.operators.keyed_scan import HOUR_US, Measure, keyed_prefix, with_cells
 from ledgerflow.plans import balances, transactions as tx
 from ledgerflow.sources import tables
 from tests.support import assert_same_rows, at, duck, landed
@@ -81,15 +81,23 @@ def test_two_level_scan_equals_one_window(spark, rows, cell_rows):
     assert nxt == {r.id: (None if math.isnan(r.nxt) else int(r.nxt)) for r in pdf.itertuples()}
 
 
-def test_hot_keys_get_narrower_cells(spark):
-    # A made-up feed where one key holds most rows within one hour.
-    rows = [("hot", i, at(i % 3000), 1) for i in range(3000)] + [("cold", 10_000 + i, at(i), 1) for i in range(5)]
-    df = spark.createDataFrame(rows, "key string, id long, ts timestamp, amount long")
-    from ledgerflow.operators.keyed_scan import HOUR_US, hot_key_splits
-    splits = {r.key: r._split for r in hot_key_splits(df, ["key"], "ts", HOUR_US, 500, 10).collect()}
-    assert splits == {"hot": 6}
-    out = keyed_prefix(df, "key", ["ts", "id"], "ts", [Measure("n", "sum", "amount")], cell_rows=500)
-    assert {r.id: r.n for r in out.where("key = 'hot'").collect()}[2999] == 3000
+def test_crowded_hours_are_cut_wherever_their_rows_lie(spark):
+    # Made-up feeds: a burst one month after a single old row, a thousand rows with
+    # one timestamp, and more busy keys than fit a short list.
+    burst = [("burst", 0, at(0), 1)] + [("burst", i, at(2_592_000 + i / 1000), 1) for i in range(1, 3000)]
+    tied = [("tied", 10_000 + i, at(50), 1) for i in range(3000)]
+    many = [(f"busy {k}", 100_000 + 10 * k + i, at(i), 1) for k in range(1500) for i in range(10)]
+    df = spark.createDataFrame(burst + tied + many, "key string, id long, ts timestamp, amount long")
+    for budget, keys in ((100, "key in ('burst', 'tied')"), (2, "key like 'busy%'")):
+        for broadcast_cuts in (0, 100_000):
+            cells = with_cells(df.where(keys), ["key"], ["ts", "id"], "ts", HOUR_US, budget, broadcast_cuts)
+            sizes = cells.groupBy("key", "_bucket", "_part").count().toPandas()
+            assert sizes["count"].max() <= 10 * budget
+            assert sizes["count"].mean() <= 2 * budget
+    out = keyed_prefix(df, "key", ["ts", "id"], "ts", [Measure("n", "sum", "amount")], cell_rows=100)
+    got = {r.id: r.n for r in out.collect()}
+    assert got == ({i: i + 1 for i in range(3000)} | {10_000 + i: i + 1 for i in range(3000)}
+                   | {100_000 + i: i % 10 + 1 for i in range(15_000)})
 
 
 def test_queries_match_reference_sql(spark, odd_dir):
