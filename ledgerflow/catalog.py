@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import balances, enrichment, quality, transactions, users, words
+from ledgerflow.plans import balances, enrichment, quality, topics, transactions, users, words
 from ledgerflow.streaming import balances as stream_balances
 from ledgerflow.streaming import enrichment as stream_enrichment
 from ledgerflow.streaming import users as stream_users
@@ -20,7 +20,8 @@ NAMES = {
                    "transactions_name_mismatch", "transactions_late", "transactions_ingest"],
     balances: ["balance_final", "balance_running", "balance_at_time", "balance_daily_close",
                "balance_incremental", "balance_records_encoded", "account_summary", "amount_quantiles_approx",
-               "active_accounts_daily_approx", "balance_enriched", "balance_job"],
+               "active_accounts_daily_approx", "balance_enriched", "balance_job",
+               "overdraft_periods"],
     words: ["word_tokens", "word_count", "word_count_running", "word_count_top", "word_first_seen",
             "word_new_per_day", "word_count_daily", "word_count_incremental", "word_count_records_encoded",
             "lines_observed", "word_distinct_approx", "word_top_approx", "word_count_job", "lines_ingest"],
@@ -32,6 +33,7 @@ NAMES = {
                  "purchase_item_counts", "purchase_balance_asof", "purchase_context_asof",
                  "transactions_enriched_asof", "enrich_job"],
     quality: ["redelivered_records"],
+    topics: ["topic_ingest", "topic_gaps", "balance_takeover"],
     stream_balances: ["balance_stream", "balance_stream_totals"],
     stream_enrichment: ["enrich_stream"],
     stream_users: ["user_table_stream"],

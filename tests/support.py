@@ -57,8 +57,9 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
     """Run reference SQL over the landed tables of a folder."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in LANDED:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(data_dir, t)}.parquet'")
+    for t in [*LANDED, "topic_records"]:
+        if os.path.exists(f"{data_dir}/{t}.parquet"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(data_dir, t)}.parquet'")
     return con.execute(sql).df()
 
 

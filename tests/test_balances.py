@@ -100,9 +100,16 @@ def test_crowded_hours_are_cut_wherever_their_rows_lie(spark):
                    | {100_000 + i: i % 10 + 1 for i in range(15_000)})
 
 
+def test_overdrafts_end_with_the_next_balance_that_is_not_negative(spark):
+    rows = [(1, at(1), "a", -5), (2, at(2), "a", -9), (3, at(2), "a", 0), (4, at(4), "b", 3), (5, at(5), "a", -1)]
+    running = spark.createDataFrame(rows, "record_id long, ts timestamp, key string, balance long")
+    got = {(r.key, r.start_id, r.end_ts is None, r.records, r.lowest) for r in balances.overdrafts(running).collect()}
+    assert got == {("a", 1, False, 2, -9), ("a", 5, True, 1, -1)}
+
+
 def test_queries_match_reference_sql(spark, odd_dir):
     for name in ["balance_final", "balance_running", "balance_at_time", "balance_daily_close",
-                 "balance_records_encoded", "account_summary", "balance_enriched"]:
+                 "balance_records_encoded", "account_summary", "balance_enriched", "overdraft_periods"]:
         got = getattr(balances, name)(spark, odd_dir).toPandas()
         assert_same_rows(got, duck(odd_dir, getattr(balances, name.upper() + "_SQL")))
 
