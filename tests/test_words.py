@@ -114,3 +114,10 @@ def test_heavy_hitters_with_a_small_budget_against_exact_counts(spark):
 def test_incremental_merge_is_idempotent(spark, odd_dir):
     got = words.word_count_incremental(spark, odd_dir).toPandas()
     assert_same_rows(got, duck(odd_dir, words.WORD_COUNT_SQL))
+
+
+def test_first_seen_takes_the_smallest_id_of_the_earliest_time(spark):
+    rows = [("a", 2**63 - 1, at(5)), ("a", -2**63, at(9)), ("b", 7, at(3)), ("b", -4, at(3)), ("b", 1, at(3)), ("c", 2**63 - 1, at(1))]
+    seen = words.first_seen(spark.createDataFrame(rows, "word string, line_id long, ts timestamp"))
+    assert {(r.word, r.line_id) for r in seen.collect()} == {("a", 2**63 - 1), ("b", -4), ("c", 2**63 - 1)}
+    assert "SortAggregate" not in seen._jdf.queryExecution().toString()
