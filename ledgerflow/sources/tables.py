@@ -121,16 +121,12 @@ def read_keyed_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFr
     return updates.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
 
 
-def write_changelog(df: DataFrame, path: str, key: str = "key", order: tuple[str, ...] = ("ts",),
-                    partitions: int | None = None) -> DataFrame:
+def write_changelog(df: DataFrame, path: str, key: str = "key", order: tuple[str, ...] = ("ts",)) -> DataFrame:
     """Publish a keyed changelog in key order, each key's changes in arrival order.
 
     Range partitioning on (key, order) keeps the whole log sorted across
     files, so a hot key is split over several files instead of filling one,
     and a reader replaying files in name order sees each key's changes in
-    order. Returns the published version.
+    order. Their number follows the data. Returns the published version.
     """
-    by = [F.col(key), *[F.col(c) for c in order]]
-    ordered = ((df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by))
-               .sortWithinPartitions(key, *order))
-    return publish(ordered, path)
+    return publish(df.repartitionByRange(key, *order).sortWithinPartitions(key, *order), path)
