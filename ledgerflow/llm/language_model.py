@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ledgerflow.llm.common import fold, read_table, slices, stored
 
 END = b""
 STRENGTH = 1.0
-CONTEXT_DISCOUNT = 0.6
-OWN_CONTEXTS = 192
-CONTEXTS = 256
-SLICE = 500_000
+DISCOUNT = 0.6
+SWEEPS = 6
+KEPT = 3
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -28,11 +24,6 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), END]
 
 
-def context_of(word: bytes, rank: int) -> int:
-    """The restaurant in which the word after this one sits: one for each very frequent word, else one by its ending."""
-    return rank if 0 <= rank < OWN_CONTEXTS else OWN_CONTEXTS + sum(word[-2:]) % (CONTEXTS - OWN_CONTEXTS)
-
-
 def uniform(seeds: np.ndarray, draw: int) -> np.ndarray:
     """The draw-th random number in (0, 1) of each seed; the same on every machine and every retry."""
     x = seeds + np.uint64((draw * 0x9E3779B97F4A7C15) % (1 << 64))
@@ -70,173 +61,131 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, seeds: np.nda
     return tables
 
 
-@dataclass
-class Vocabulary:
-    """The most frequent words by rank; the first ``dishes`` of them are told apart in every context."""
-
-    ranks: dict[bytes, int]
-    counts: np.ndarray
-    dishes: int
-
-    def read(self, texts: list[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-        """All tokens of some texts, their ranks (-1 if not frequent), their contexts, and where each text begins."""
-        own = [tokens(t) for t in texts]
-        flat = [w for words in own for w in words]
-        ranks = np.fromiter(map(self.ranks.get, flat, repeat(-1)), np.int32, len(flat))
-        contexts = np.empty(len(flat), dtype=np.int32)
-        contexts[1:] = self.contexts[ranks[:-1]]
-        starts = np.concatenate([[0], np.cumsum([len(words) for words in own])[:-1]]).astype(np.int64)
-        for i in np.flatnonzero(ranks[:-1] < 0).tolist():
-            contexts[i + 1] = context_of(flat[i], -1)
-        contexts[starts] = context_of(END, self.ranks.get(END, -1))
-        return flat, ranks, contexts, starts
-
-    @cached_property
-    def contexts(self) -> np.ndarray:
-        """The context that each frequent word opens; the last entry is for any other word."""
-        return np.array([*(context_of(w, i) for w, i in self.ranks.items()), 0], dtype=np.int32)
-
-
-def context_chances(cells: np.ndarray, customers: np.ndarray, dishes: int, sweeps: int = 6, kept: int = 3, seed: int = 5) -> np.ndarray:
-    """Log10 chance of each dish in each context, averaged over the last ``kept`` Gibbs sweeps.
-
-    ``cells`` are context * (dishes + 1) + dish; the last dish stands for all
-    words that are not told apart. All contexts share one parent restaurant,
-    whose customers are the contexts' tables, and that one an even base. A
-    sweep seats the customers of every restaurant anew, given its parent.
+def word_pairs(texts: list[str | None], apart: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, context, word and count of every distinct pair of neighbours, in each text or (not ``apart``) in all.
+
+    Words are their 64-bit hashes. The context of a text's first word is the end of a text.
     """
-    width, d, s = dishes + 1, CONTEXT_DISCOUNT, STRENGTH
-    context, dish = cells // width, cells % width
-    parent, opened = np.full(width, 1 / width), np.bincount(context, minlength=CONTEXTS)
-    seated = np.bincount(context, customers, CONTEXTS)
-    mean = np.zeros((CONTEXTS, width))
-    for sweep in range(sweeps):
-        seeds = lambda codes, level: (codes.astype(np.uint64) + np.uint64(seed + 100 * sweep + level)) * np.uint64(0xD6E8FEB86659FD93)
-        tables = seat(customers, (s + d * opened[context]) * parent[dish], d, seeds(cells, 1))
-        opened = np.bincount(context, tables, CONTEXTS)
-        sent = np.bincount(dish, tables, width).astype(np.int64)
-        above = seat(sent, np.full(width, (s + d * (sent > 0).sum()) / width), d, seeds(np.arange(width), 2))
-        parent = (sent - d * above + (s + d * above.sum()) / width) / (sent.sum() + s)
-        if sweep >= sweeps - kept:
-            mean += ((s + d * opened) / (seated + s))[:, None] * parent[None, :] / kept
-            mean[context, dish] += (customers - d * tables) / (seated[context] + s) / kept
-    return np.log10(mean).astype(np.float32)
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """word (as bytes) and n, its count over all texts."""
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            counts: Counter = Counter()
-            for text in frame["text"]:
-                counts.update(tokens(text))
-            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+    own = [tokens(t) for t in texts]
+    codes, words = pd.factorize(np.array([w for text in own for w in text], dtype=object))
+    keys, n = pd.util.hash_array(words, categorize=False).view(np.int64), len(words)
+    owner = np.repeat(np.arange(len(own)), [len(text) for text in own]) if apart else 0
+    pairs, counts = np.unique((owner * n + np.roll(codes, 1)) * n + codes, return_counts=True)
+    return pairs // n // n, keys[pairs // n % n], keys[pairs % n], counts
 
-    return docs.select("text").mapInPandas(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """context, word and n, the count of every pair of neighbours over all texts."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in slices(frames, "text"):
+            _, context, word, n = word_pairs(frame["text"].tolist(), apart=False)
+            yield pd.DataFrame({"context": context, "word": word, "n": n})
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every text as one row with its tokens' codes, and a row with the word for each token that is not frequent.
+    return docs.select("text").mapInPandas(run, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
 
-    Expects row, doc_id, train and text. A code is context + CONTEXTS * (rank + 1), four bytes each.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
+def text_pairs(docs: DataFrame) -> DataFrame:
+    """row, doc_id, context, word and k, the count of every pair of neighbours in each text. Expects row, doc_id and text."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames, "text", SLICE):
-            flat, ranks, contexts, starts = shared.value.read(frame["text"].tolist())
-            codes = (contexts + CONTEXTS * (ranks + 1)).astype("<i4")
-            texts = pd.DataFrame({"row": frame["row"], "doc_id": frame["doc_id"], "train": frame["train"], "word": None,
-                                  "codes": [c.tobytes() for c in np.split(codes, starts[1:])]})
-            other = np.flatnonzero(ranks < 0)
-            owner = frame["row"].to_numpy()[np.searchsorted(starts, other, side="right") - 1]
-            words = pd.DataFrame({"row": owner, "doc_id": None, "train": None, "word": [flat[i] for i in other.tolist()], "codes": None})
-            for part in (texts, words):
-                yield part.astype({"doc_id": "Int64", "train": "boolean"})
-
-    return docs.select("row", "doc_id", "train", "text").mapInPandas(run, "row long, doc_id long, train boolean, word binary, codes binary")
-
-
-def decoded(frame: pd.DataFrame, dishes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Ranks, contexts and dishes of all tokens of encoded texts, and where each text begins."""
-    codes = np.frombuffer(b"".join(frame["codes"]), dtype="<i4")
-    ranks, contexts = codes // CONTEXTS - 1, codes % CONTEXTS
-    starts = np.concatenate([[0], np.cumsum([len(c) // 4 for c in frame["codes"]])]).astype(np.int64)
-    return ranks, contexts, np.where((ranks < 0) | (ranks >= dishes), dishes, ranks), starts
-
-
-def count_contexts(encoded: DataFrame, dishes: int) -> DataFrame:
-    """cell (context and dish) and n over all tokens; at most CONTEXTS * (dishes + 1) rows, whatever the corpus."""
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CONTEXTS * (dishes + 1), dtype=np.int64)
-        for frame in frames:
-            if len(frame):
-                _, contexts, dish, _ = decoded(frame, dishes)
-                np.add.at(total, contexts * (dishes + 1) + dish, 1)
-        cells = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": cells, "n": total[cells]})
+        for frame in slices(frames, "text", 1_000_000):
+            text, context, word, k = word_pairs(frame["text"].tolist(), apart=True)
+            yield pd.DataFrame({"row": frame["row"].to_numpy()[text], "doc_id": frame["doc_id"].astype("Int64").array[text], "context": context, "word": word, "k": k})
 
-    return encoded.select("codes").mapInPandas(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    return docs.select("row", "doc_id", "text").mapInPandas(run, "row long, doc_id long, context long, word long, k int")
 
 
-def score_texts(docs: DataFrame, training: Column, common: int = 100_000, dishes: int = 2_000) -> DataFrame:
-    """Log10 probabilities of every whole text under a unigram base and the Pitman-Yor model.
+@F.pandas_udf(LongType())
+def tables_of(customers: pd.Series, pull: pd.Series, seeds: pd.Series) -> pd.Series:
+    """Tables of each dish of each restaurant; see ``seat``."""
+    return pd.Series(seat(customers.to_numpy(), pull.to_numpy(), DISCOUNT, seeds.to_numpy().view(np.uint64)))
 
-    ``training`` marks the documents to learn from; all their words count.
-    Both models tell apart the words seen in training and one more event, a
-    word never seen. In a context the ``dishes`` most frequent words have
-    chances of their own; the others share one, which a Pitman-Yor restaurant
-    of all rarer words divides among them and the unseen.
 
-    The ``common`` most frequent words go to every task, a bounded table. A
-    document's other words meet their counts in a join, where none is frequent
-    enough to be hot. A null or empty text has one token, its end. Without
-    training text, every word is unseen. perplexity is the model's, per token.
+def pair_tables(sweep: int) -> Column:
+    """Tables of a word in its context's restaurant in one sweep, from what the sweep before left; the same whenever it is asked."""
+    return tables_of("n", (STRENGTH + DISCOUNT * F.col(f"opened{sweep}")) * F.col(f"parent{sweep}"), F.xxhash64("context", "word", F.lit(sweep)))
+
+
+def learn_pairs(pairs: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, float]]:
+    """Seat all restaurants, one for each context, in Gibbs sweeps; ``pairs`` are context, word and n.
+
+    Returns the contexts with seated (customers) and opened0, opened1, ...
+    (tables before each sweep and after the last), the words with total
+    (their count) and parent0, parent1, ... (their chances in the parent
+    restaurant, whose customers are the contexts' tables), and the parent's
+    chances of a word never seen. A pair seen once has one table in any
+    sweep, so only the others are seated anew. Only sums reach the driver.
     """
-    train = docs.where(training)
-    words = stored(count_words(train), "words")
-    n, size = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.col("n").desc(), "word").limit(common).toPandas()
-    vocabulary = Vocabulary({bytes(w): i for i, w in enumerate(top["word"])}, top["n"].to_numpy(dtype=np.int64), min(dishes, len(top)))
-    numbered = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("train"), F.monotonically_increasing_id().alias("row"))
-    encoded = stored(encode_texts(numbered, vocabulary), "tokens")
-    texts = encoded.where("codes is not null")
-    cells = count_contexts(texts.where("train"), vocabulary.dishes).toPandas().sort_values("cell")
-    chances = context_chances(cells["cell"].to_numpy(dtype=np.int64), cells["n"].to_numpy(dtype=np.int64), vocabulary.dishes)
-
-    told = int(vocabulary.counts[:vocabulary.dishes].sum())
-    rare, kinds = n - told, size - vocabulary.dishes
-    once, twice = words.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    discount = min(max((once + 1) / (once + 2 * twice + 2), 0.1), 0.9)
-    unseen = (STRENGTH + discount * kinds) / (rare + STRENGTH)
-    log_base = np.log10((np.append(vocabulary.counts, 0) + 1) / (n + size + 1))
-    log_rare = np.log10(np.append(np.maximum(vocabulary.counts - discount, 0.1) / (rare + STRENGTH), 1.0))
-    log_rare[:vocabulary.dishes] = 0
-    shared = docs.sparkSession.sparkContext.broadcast((chances, log_base, log_rare))
-    told_apart = vocabulary.dishes
+    once = F.count_if(F.col("n") == 1).alias("once")
+    contexts = stored(pairs.groupBy("context").agg(F.sum("n").alias("seated"), once, F.count("*").alias("opened0")), "contexts")
+    words = stored(pairs.groupBy("word").agg(F.sum("n").alias("total"), once), "words")
+    size = words.count()
+    width = size + 1
+    words, unseen = words.withColumn("parent0", F.lit(1 / width)), {"parent0": 1 / width}
+    again = pairs.where("n > 1")
+    for sweep in range(SWEEPS):
+        opened, parent = f"opened{sweep + 1}", f"parent{sweep + 1}"
+        seated = (again.join(contexts.select("context", f"opened{sweep}"), "context").join(words.select("word", f"parent{sweep}"), "word")
+                  .select("context", "word", pair_tables(sweep).alias("tables")))
+        sides = F.array(F.struct(F.lit(True).alias("above"), F.col("word").alias("key")), F.struct(F.lit(False).alias("above"), F.col("context").alias("key")))
+        sums = stored(seated.select(F.explode(sides).alias("side"), "tables").groupBy("side.above", "side.key").agg(F.sum("tables").alias("tables")), "tables")
+        all_tables = F.col("once") + F.coalesce("tables", F.lit(0))
+        old = [f"{name}{k}" for k in range(SWEEPS - KEPT, sweep + 1) for name in ("opened", "parent")]
+        contexts = stored(contexts.join(sums.where("not above").select(F.col("key").alias("context"), "tables"), "context", "left")
+                          .select("context", "seated", "once", *old[::2], all_tables.alias(opened)), "contexts")
+        sent = words.join(sums.where("above").select(F.col("key").alias("word"), "tables"), "word", "left").select("word", "total", "once", *old[1::2], all_tables.alias("sent"))
+        pull = F.lit((STRENGTH + DISCOUNT * size) / width)
+        sent = stored(sent.withColumn("own", tables_of("sent", pull, F.xxhash64("word", F.lit(sweep)))), "words")
+        customers, tables = sent.agg(F.coalesce(F.sum("sent"), F.lit(0)), F.coalesce(F.sum("own"), F.lit(0))).first()
+        even = (STRENGTH + DISCOUNT * tables) / width
+        words = sent.select("word", "total", "once", *old[1::2], ((F.col("sent") - DISCOUNT * F.col("own") + even) / (customers + STRENGTH)).alias(parent))
+        unseen[parent] = even / (customers + STRENGTH)
+    return contexts, words, unseen
+
+
+def shared_chance(unseen: dict[str, float]) -> Column:
+    """What a context's parent adds to a word's chance, averaged over the kept sweeps; a context never seen leaves all to its parent."""
+    left = lambda k: F.coalesce((STRENGTH + DISCOUNT * F.col(f"opened{k}")) / (F.col("seated") + STRENGTH), F.lit(1.0))
+    return sum(left(k) * F.coalesce(f"parent{k}", F.lit(unseen[f"parent{k}"])) for k in range(SWEEPS - KEPT + 1, SWEEPS + 1)) / KEPT
+
+
+def pair_chances(pairs: DataFrame, contexts: DataFrame, words: DataFrame, unseen: dict[str, float]) -> DataFrame:
+    """context, word, total and chance of every pair seen in training."""
+    tables = sum(pair_tables(k) for k in range(SWEEPS - KEPT, SWEEPS)) / KEPT
+    own = (F.col("n") - DISCOUNT * tables) / (F.col("seated") + STRENGTH)
+    return pairs.join(contexts, "context").join(words, "word").select("context", "word", "total", (own + shared_chance(unseen)).alias("chance"))
+
+
+def score_texts(docs: DataFrame, training: Column) -> DataFrame:
+    """Log10 probabilities of every whole text under a unigram base and the Pitman-Yor model.
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chance, base, rarer = shared.value
-        for frame in frames:
-            if len(frame):
-                ranks, contexts, dish, starts = decoded(frame, told_apart)
-                per_text = lambda x: np.add.reduceat(x, starts[:-1])
-                yield pd.DataFrame({"row": frame["row"], "doc_id": frame["doc_id"], "train": frame["train"], "n_tokens": np.diff(starts),
-                                    "n_known": per_text((ranks >= 0).astype(np.int64)), "base_score": per_text(np.where(ranks >= 0, base[ranks], 0.0)),
-                                    "score": per_text(chance[contexts, dish].astype(np.float64) + rarer[ranks])})
-
-    scored = texts.select("row", "doc_id", "train", "codes").mapInPandas(
-        run, "row long, doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double")
-    others = encoded.where("word is not null").groupBy("word", "row").agg(F.count("*").alias("k")).join(words, "word", "left")
-    chance = F.when(F.col("n").isNull(), F.lit(unseen)).otherwise((F.col("n") - discount) / (rare + STRENGTH))
-    sums = others.groupBy("row").agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("k")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("k") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(n + size + 1)))).alias("more_base"), F.sum(F.col("k") * F.log10(chance)).alias("more"))
-    score = F.col("score") + F.coalesce("more", F.lit(0.0))
-    return (scored.join(sums, "row", "left")
-            .select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-                    F.lit(int(n)).cast("long").alias("train_tokens"), (F.col("base_score") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-                    score.alias("score"), F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity")))
+    ``training`` marks the documents to learn from; all their words count, in
+    the context of the word before. Both models tell apart the words seen in
+    training and one more event, a word never seen. Counts, restaurants and
+    chances are all tables in Spark that grow with the corpus, and each text's
+    pairs meet their chances in a join.
+
+    A null or empty text has one token, its end. Without training text, every
+    word is unseen. perplexity is the model's, per token.
+    """
+    training = F.coalesce(training, F.lit(False))
+    pairs = stored(count_pairs(docs.where(training)), "pairs")
+    contexts, words, unseen = learn_pairs(pairs)
+    n, size = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
+    chances = stored(pair_chances(pairs, contexts, words, unseen), "chances")
+    numbered = docs.select("doc_id", "text", training.alias("train"), F.monotonically_increasing_id().alias("row"))
+    learnt = text_pairs(numbered.where("train")).join(chances, ["context", "word"]).withColumn("held_out", F.lit(False))
+    # A held-out text may pair words that never met in training.
+    held_out = (text_pairs(numbered.where("not train")).join(chances.drop("total"), ["context", "word"], "left")
+                .join(contexts, "context", "left").join(words, "word", "left")
+                .withColumn("chance", F.coalesce("chance", shared_chance(unseen))).withColumn("held_out", F.lit(True)))
+    columns = ["row", "doc_id", "held_out", "k", "total", "chance"]
+    score = F.col("score")
+    base = F.log10((F.coalesce("total", F.lit(0)) + 1) / F.lit(float(n + size + 1)))
+    return (learnt.select(columns).unionByName(held_out.select(columns)).groupBy("row", "doc_id", "held_out")
+            .agg(F.sum("k").alias("n_tokens"), F.sum(F.when(F.col("total").isNotNull(), F.col("k")).otherwise(0)).alias("n_known"),
+                 F.sum(F.col("k") * base).alias("base_score"), F.sum(F.col("k") * F.log10("chance")).alias("score"))
+            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(n)).cast("long").alias("train_tokens"), "base_score", "score",
+                    F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity")))
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

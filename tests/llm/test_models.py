@@ -36,7 +36,7 @@ def test_toxicity_finds_held_out_insults_and_orders_severity(spark, docs, no_doc
 
 
 def test_language_model_base_is_exact_and_the_model_beats_it(docs, rows, no_docs):
-    got = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") % 5 != 0, common=12, dishes=6).collect()}
+    got = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") % 5 != 0).collect()}
     tokens = {i: [*(t or "").lower().split(), ""] for i, t in rows.items()}
     counts = Counter(w for i, own in tokens.items() if i % 5 for w in own)
     n, size = sum(counts.values()), len(counts)
@@ -49,10 +49,23 @@ def test_language_model_base_is_exact_and_the_model_beats_it(docs, rows, no_docs
     assert language_model.score_texts(no_docs, F.lit(True)).count() == 0
 
 
-def test_context_chances_add_up_to_one():
-    cells = np.array([0, 1, 2, 5, 7, 700])
-    chances = language_model.context_chances(cells, np.array([900, 40, 1, 3, 5000, 2]), dishes=4)
-    assert np.allclose((10.0 ** chances).sum(axis=1), 1, atol=1e-4)
+def test_chances_add_up_to_one_in_every_context(docs):
+    pairs = language_model.count_pairs(docs)
+    contexts, words, unseen = language_model.learn_pairs(pairs)
+    seen = language_model.pair_chances(pairs, contexts, words, unseen)
+    every = contexts.crossJoin(words.drop("once")).join(seen.drop("total"), ["context", "word"], "left")
+    shared = language_model.shared_chance(unseen)
+    sums = every.groupBy("context").agg(F.sum(F.coalesce("chance", shared)).alias("sum"), F.first("seated").alias("seated"), *[F.first(f"opened{k}").alias(f"opened{k}") for k in range(4, 7)])
+    never = sums.select("*", *[F.lit(None).cast("double").alias(f"parent{k}") for k in range(4, 7)]).select((F.col("sum") + shared).alias("sum")).toPandas()["sum"]
+    assert len(never) > 20 and np.allclose(never, 1, atol=1e-9)
+
+
+def test_language_model_tells_rare_words_apart_after_rare_words(spark):
+    # Made-up text: 3,000 first words, each always before the same second word.
+    train = [(i, " ".join(f"first{k} second{k}" for k in range(i % 10, 3000, 10))) for i in range(60)]
+    tried = [(100 + k, f"first{k} second{k}") for k in range(2900, 2920)] + [(200 + k, f"first{k} second{k - 1000}") for k in range(2900, 2920)]
+    got = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(train + tried, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    assert all(got[100 + k] > got[200 + k] + 2 for k in range(2900, 2920))
 
 
 def test_seating_agrees_with_single_customers():
