@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -202,8 +203,8 @@ def decode(ids: list[int], pieces: Pieces) -> str:
     return b"".join(map(pieces.raw.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
-def encode_slice(texts: list[str], pieces: Pieces, n: int) -> Iterator[tuple[np.ndarray, list[float]]]:
-    """Best ids and the n best scores of each text.
+def encode_slice(texts: list[str], pieces: Pieces, n: int) -> Iterator[tuple[list[np.ndarray], list[float]]]:
+    """Ids and scores of the n best segmentations of each text, best first.
 
     No piece reaches over the start of a word or over a line break, so a
     text's segmentations are combinations of its units' ones. Each distinct
@@ -215,32 +216,53 @@ def encode_slice(texts: list[str], pieces: Pieces, n: int) -> Iterator[tuple[np.
     units = list(units)
     solved = best_units(units, pieces)
     gap = solved.gaps
-    options: dict[int, list[float]] = {}
+    options: dict[int, list[tuple[float, list[int]]]] = {}
     at = 0
     for own in split:
         here = number[at:at + len(own)]
         at += len(own)
         if not own:
-            yield np.empty(0, np.int32), [0.0]
+            yield [np.empty(0, np.int32)], [0.0]
             continue
-        sums = [0.0]
-        close = here[np.argpartition(gap[here], n - 2)[:n - 1]] if len(here) >= n > 1 else here[:len(here) if n > 1 else 0]
-        for unit in close.tolist():
+        # Each choice: what it loses against the best, and the units (by place) that it cuts otherwise.
+        choices: list[tuple[float, dict[int, list[int]]]] = [(0.0, {})]
+        close = np.argpartition(gap[here], n - 2)[:n - 1] if len(here) >= n > 1 else np.arange(len(here) if n > 1 else 0)
+        for place in close.tolist():
+            unit = int(here[place])
             if np.isfinite(gap[unit]):
                 if unit not in options:
-                    found = n_best(units[unit], pieces, n)
-                    options[unit] = [s - found[0][0] for s, _ in found]
-                sums = heapq.nlargest(n, (a + b for a in sums for b in options[unit]))
-        total = float(solved.scores[here].sum())
-        yield solved.joined(here), [total + s for s in sums]
+                    options[unit] = other_cuts(units[unit], solved.joined(here[place:place + 1]).tolist(), pieces, n)
+                more = [(a + b, {**cuts, place: ids}) for a, cuts in choices for b, ids in options[unit]]
+                choices = heapq.nlargest(n, choices + more, key=itemgetter(0))
+        best, total = solved.joined(here), float(solved.scores[here].sum())
+        ends = solved.counts[here].cumsum()
+        yield [replaced(best, ends, cuts) for _, cuts in choices], [total + lost for lost, _ in choices]
 
 
-def encode_documents(docs: DataFrame, model_file: str, n: int = 3) -> DataFrame:
-    """doc_id, pieces (ids of the best segmentation), n_pieces, scores (of the n best) and exact, for every document.
+def other_cuts(unit: str, best: list[int], pieces: Pieces, n: int) -> list[tuple[float, list[int]]]:
+    """The n - 1 best segmentations of a unit besides the given best one, with what each loses against it."""
+    found = n_best(unit, pieces, n)
+    return [(min(score - found[0][0], 0.0), ids) for score, ids in found if ids != best][:n - 1]
+
+
+def replaced(best: np.ndarray, ends: np.ndarray, cuts: dict[int, list[int]]) -> np.ndarray:
+    """A text's best ids with those of some units replaced; ``ends`` tells where each unit's ids end."""
+    parts, at = [], 0
+    for place in sorted(cuts):
+        parts += [best[at:ends[place - 1] if place else 0], np.array(cuts[place], np.int32)]
+        at = ends[place]
+    return np.concatenate([*parts, best[at:]])
 
-    exact tells whether decoding the pieces gives the text back; it is false
-    only for texts that hold the mark for spaces themselves. A null or empty
-    text has no pieces and the single score 0.
+
+def encode_documents(docs: DataFrame, model_file: str, n: int = 3) -> DataFrame:
+    """The n best segmentations of every document, with their scores.
+
+    Returns doc_id, pieces (ids of the best one), n_pieces, more_pieces (ids
+    of the others, best first), scores (of all, in the same order) and exact.
+    A text with fewer than n segmentations has fewer entries. exact tells
+    whether decoding the pieces gives the text back; it is false only for
+    texts that hold the mark for spaces themselves. A null or empty text has
+    no pieces and the single score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Pieces.load(model_file))
 
@@ -248,13 +270,14 @@ def encode_documents(docs: DataFrame, model_file: str, n: int = 3) -> DataFrame:
         pieces = shared.value
         for frame in slices(frames, "text", 4_000_000):
             texts = [t or "" for t in frame["text"]]
-            rows = [(ids, len(ids), scores, decode(ids.tolist(), pieces) == text)
-                    for text, (ids, scores) in zip(texts, encode_slice(texts, pieces, n), strict=True)]
-            out = pd.DataFrame(rows, columns=["pieces", "n_pieces", "scores", "exact"])
+            rows = [(found[0], len(found[0]), found[1:], scores, decode(found[0].tolist(), pieces) == text)
+                    for text, (found, scores) in zip(texts, encode_slice(texts, pieces, n), strict=True)]
+            out = pd.DataFrame(rows, columns=["pieces", "n_pieces", "more_pieces", "scores", "exact"])
             out.insert(0, "doc_id", frame["doc_id"])
             yield out
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, pieces array<int>, n_pieces long, scores array<double>, exact boolean")
+    return docs.select("doc_id", "text").mapInPandas(
+        run, "doc_id long, pieces array<int>, n_pieces long, more_pieces array<array<int>>, scores array<double>, exact boolean")
 
 
 def default_model() -> str:
@@ -263,5 +286,5 @@ def default_model() -> str:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as SentencePiece ids, with the scores of its three best segmentations."""
+    """The three best segmentations of every document into SentencePiece ids, with their scores."""
     return encode_documents(read_table(spark, data_dir, "documents"), default_model())

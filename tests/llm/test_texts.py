@@ -51,12 +51,15 @@ def all_scores(text, model):
     return sorted(out, reverse=True)
 
 
-def test_n_best_scores_equal_all_segmentations_and_decoding_gives_the_text_back(model):
+def test_n_best_equal_all_segmentations_and_decoding_each_gives_the_text_back(model):
     texts = ["the cat", "hello ñ", "a", " x\n b", "日𝄞 ab", "aa aa aa", "\t\r"]
-    for text, (ids, scores) in zip(texts, pieces.encode_slice(texts, model, 4), strict=True):
+    for text, (found, scores) in zip(texts, pieces.encode_slice(texts, model, 4), strict=True):
         want = all_scores(text, model)[:4]
         assert len(scores) == len(want) and all(math.isclose(a, b, rel_tol=1e-9) for a, b in zip(scores, want))
-        assert pieces.decode(ids.tolist(), model) == text
+        assert len({tuple(ids.tolist()) for ids in found}) == len(found) == len(scores)
+        for ids, score in zip(found, scores):
+            assert pieces.decode(ids.tolist(), model) == text
+            assert math.isclose(score, sum(2 * model.scores[-1] if model.is_byte[i] else model.scores[i] for i in ids), rel_tol=1e-9)
 
 
 def test_encoding_of_odd_documents(docs, rows, no_docs):
@@ -64,4 +67,6 @@ def test_encoding_of_odd_documents(docs, rows, no_docs):
     got = {r.doc_id: r for r in pieces.encode_documents(docs, file).collect()}
     assert set(got) == set(rows) and all(r.exact and r.n_pieces == len(r.pieces) for r in got.values())
     assert got[60].pieces == [] and got[63].pieces == got[5].pieces
+    assert got[60].more_pieces == [] and all(len(r.more_pieces) == len(r.scores) - 1 for r in got.values())
+    assert len(got[5].more_pieces) == 2 and got[5].pieces not in got[5].more_pieces
     assert pieces.encode_documents(no_docs, file).count() == 0
