@@ -11,6 +11,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import labelled_windows, read_table, sampled_labels
 
@@ -99,9 +100,11 @@ def severity_grades(texts: list[str], toxic: np.ndarray, marks: dict[str, float]
     return np.where(toxic == 1, 1 + (hits > 1) + (hits > 4), 0)
 
 
-def fit_toxicity(texts: list[str], toxic: np.ndarray, most: int = 4000, rounds: int = 400, ridge: float = 0.15) -> ToxicityModel:
+def fit_toxicity(texts: list[str], toxic: np.ndarray, most: int = 4000, rounds: int = 400, ridge: float = 0.15, shares: tuple[float, float] | None = None) -> ToxicityModel:
     """Fit shared weights and ordered thresholds by gradient steps on the penalised likelihood.
 
+    ``shares`` are how much the documents that are not toxic and the toxic ones
+    count for together, where the texts hold them in another mix.
     Without documents of both kinds no feature is telling, and no text is toxic.
     """
     toxic = np.asarray(toxic, dtype=int)
@@ -113,6 +116,8 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, most: int = 4000, rounds:
     found = [sorted({names[f] for _, (f, _) in automaton.iter(plain(t))}) for t in texts]
     row = np.repeat(np.arange(len(texts)), [len(x) for x in found])
     col = np.array([i for x in found for i in x], dtype=int)
+    mix = np.bincount(toxic, minlength=2) / len(toxic)
+    weight = (np.array(shares or mix) / mix)[toxic]
     w = np.full(len(names), 0.5)
     first, gaps = 1.0, np.zeros(GRADES - 2)  # later thresholds lie exp(gap) apart, so they stay in order
     steps = np.zeros(len(names) + 1 + len(gaps))
@@ -124,7 +129,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, most: int = 4000, rounds:
         slope = edges * (1 - edges)
         at = np.arange(len(x))
         chance = np.maximum(edges[at, grades] - edges[at, grades + 1], 1e-9)
-        lower, upper = slope[at, grades] / chance, slope[at, grades + 1] / chance
+        lower, upper = weight * slope[at, grades] / chance, weight * slope[at, grades + 1] / chance
         by_cut = np.array([-lower[grades == k + 1].sum() + upper[grades == k].sum() for k in range(len(cuts))])
         gradient = np.concatenate([np.bincount(col, (lower - upper)[row], len(w)) - ridge * w, [by_cut.sum()],
                                    [by_cut[k + 1:].sum() * np.exp(gaps[k]) for k in range(len(gaps))]])
@@ -136,9 +141,16 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, most: int = 4000, rounds:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, window: int = 20_000) -> ToxicityModel:
-    """Fit on at most ``per_class`` labelled documents of each kind, ``window`` characters of each."""
+    """Fit on at most ``per_class`` labelled documents of each kind, ``window`` characters of each.
+
+    Each kind counts for its share among all labels, so that the thresholds
+    do not depend on how many labels there are.
+    """
+    kind = F.col("toxic").cast("int")
+    clean, toxic = labels.where("doc_id is not null").agg(F.count_if(kind == 0), F.count_if(kind == 1)).first()
     rows = labelled_windows(docs, sampled_labels(labels, "toxic", per_class), window)
-    return fit_toxicity(rows["text"].tolist(), rows["label"].to_numpy())
+    shares = (clean / (clean + toxic), toxic / (clean + toxic)) if clean and toxic else None
+    return fit_toxicity(rows["text"].tolist(), rows["label"].to_numpy(), shares=shares)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

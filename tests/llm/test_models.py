@@ -35,6 +35,14 @@ def test_toxicity_finds_held_out_insults_and_orders_severity(spark, docs, no_doc
     assert toxicity.score_toxicity(no_docs, toxicity.fit_toxicity([], np.array([]))).count() == 0
 
 
+def test_toxicity_thresholds_do_not_depend_on_the_sampled_mix(spark):
+    # Made-up insult: in 6 of 10 toxic documents and in 1 of 50 others; one document in ten is toxic.
+    rows = [(i, filler(i, 20) + (" grumblehead" if (i // 10 % 10 < 6 if i % 10 == 0 else i % 50 == 7) else ""), int(i % 10 == 0)) for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    every, sampled = (toxicity.learn_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"), per_class=n) for n in (3000, 300))
+    assert abs(every.thresholds[0] - sampled.thresholds[0]) < 0.5
+
+
 def test_language_model_base_is_exact_and_the_model_beats_it(docs, rows, no_docs):
     got = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") % 5 != 0).collect()}
     tokens = {i: [*(t or "").lower().split(), ""] for i, t in rows.items()}
