@@ -16,14 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.llm.common import read_table, slices
 
-# Elements whose content is never text of the page.
-SILENT = "script|style|noscript|template|svg|iframe|object|head|select|textarea|button"
+# Elements whose content is never text of the page and is no markup either; without an end tag they reach to the end of the page, as in browsers.
+SILENT = "script|style|noscript|template|iframe|textarea"
+# Elements whose content is markup, but never text of the page. They end with the element around them at the latest.
+HIDDEN = {"svg", "object", "select", "button", "head"}
+# What may stand in a head; anything else begins the body.
+IN_HEAD = {"head", "base", "link", "meta"}
 # Elements that begin a new block of text; all others stand within one.
 BLOCKS = set("address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form "
              "h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 # A new element of these kinds ends an open one of the same kind.
 SIBLINGS = {"li", "p", "dd", "dt", "td", "th", "tr"}
 TAG = re.compile(rf"<!--(.*?)(?:-->|\Z)|<({SILENT})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\2\s*>|\Z)"
+                 r"|<title\b[^>]*>.*?(?:</title\s*>|(?=</head\b|<body\b)|\Z)"
                  r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 PART = re.compile(r"[a-z]+")
@@ -49,6 +54,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
     stack: list[tuple[str, frozenset[str]]] = [("", frozenset())]
     pieces: list[str] = []
     linked, in_link, main, at, html = 0, 0, False, 0, html or ""
+    hidden = 0  # place in the stack of the outermost hidden element, or 0
 
     def close() -> None:
         nonlocal linked
@@ -58,9 +64,24 @@ def leaf_blocks(html: str | None) -> list[Block]:
         pieces.clear()
         linked = 0
 
+    def leave(depth: int) -> None:
+        nonlocal hidden
+        del stack[depth:]
+        hidden = hidden if hidden < len(stack) else 0
+
+    def innermost(*names: str) -> int:
+        return next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in names), 0)
+
+    def read(text: str) -> None:
+        nonlocal linked
+        if hidden and stack[hidden][0] == "head" and text.strip():
+            leave(hidden)
+        if not hidden:
+            pieces.append(text)
+            linked += in_link and len(text)
+
     for tag in TAG.finditer(html):
-        pieces.append(html[at:tag.start()])
-        linked += in_link and tag.start() - at
+        read(html[at:tag.start()])
         at = tag.end()
         note, silent, ending, name, rest = tag.groups()
         if note is not None and note.strip() in ("main", "/main"):
@@ -69,25 +90,44 @@ def leaf_blocks(html: str | None) -> list[Block]:
         if not name:
             continue
         name = name.lower()
-        if name == "a":
-            in_link = not ending
+        if hidden and stack[hidden][0] == "head" and not ending and name not in IN_HEAD:
+            leave(hidden)
+        if name in HIDDEN:
+            # A button or select ends an open one before it.
+            if (ending or name in ("button", "select")) and (depth := innermost(name)):
+                leave(depth)
+            if not ending and not (name == "svg" and rest.endswith("/")):
+                hidden = hidden or len(stack)
+                stack.append((name, stack[-1][1]))
         elif name not in BLOCKS:
-            if name in ("br", "img", "input"):
+            if hidden:
+                continue
+            if name == "a":
+                in_link = not ending
+            elif name in ("br", "img", "input"):
                 pieces.append(" ")
         elif ending:
-            close()
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            del stack[depth or len(stack):]
+            depth = innermost(name)
+            if not hidden or 0 < depth < hidden:
+                close()
+            if depth:
+                leave(depth)
         else:
-            close()
+            cut = 0
+            # No paragraph, item or cell stands in a button or select: one left open ends with the element around it.
+            last = next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in ("button", "select"))
             if name in SIBLINGS or stack[-1][0] == "p":
-                inner = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in (name, "p")), 0)
-                if inner and (stack[inner][0] == "p" or name in ("td", "th", "tr") or inner == len(stack) - 1):
-                    del stack[inner:]
+                inner = innermost(name, "p")
+                if inner and (stack[inner][0] == "p" or name in ("td", "th", "tr") or inner == last) and (not hidden or inner > hidden or inner == last):
+                    cut = inner
+            if not hidden or 0 < cut < hidden:
+                close()
+            if cut:
+                leave(cut)
             if name != "hr":
                 words = {f"named {w}" for m in NAMES.findall(rest) for w in PART.findall("".join(m).lower())} if rest else set()
                 stack.append((name, stack[-1][1] | {f"in {name}"} | words))
-    pieces.append(html[at:])
+    read(html[at:])
     close()
     return out
 

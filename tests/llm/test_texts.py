@@ -19,6 +19,23 @@ def test_main_text_of_odd_pages(spark):
     assert pages.extract_text(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("html, want", [
+    ("<html><head><title>no <p></title><meta charset=utf-8><body><p>One.</p></body>", ["One."]),
+    ("<head><title>no</title><script>'<p>'</script><link href=a><p>One.<p>Two.", ["One.", "Two."]),
+    ("<head><title>no</title>One.<p>Two.</p>", ["One.", "Two."]),
+    ("<head><title>no<body><p>One.</p>", ["One."]),
+    ("<p>One <svg width='1'/>two.</p><p>Three.</p>", ["One two.", "Three."]),
+    ("<p>One <svg><title>no</title><text>no</text></svg>two.</p>", ["One two."]),
+    ("<div><button>no</div><p>One.</p>", ["One."]),
+    ("<p>One. <button>no<p>Two.</p>", ["One.", "Two."]),
+    ("<ul><li>One. <select><option>no<li>Two.</ul>", ["One.", "Two."]),
+    ("<div><object data=a>no</div><p>One.</p>", ["One."]),
+    ("<p>One <button><div>no</div></button>two.</p><div><object><p>no</p></object>Three.</div>", ["One two.", "Three."]),
+])
+def test_elements_that_are_never_text_end_where_they_should(html, want):
+    assert [b.text for b in pages.leaf_blocks(html)] == want
+
+
 def test_blocks_of_held_out_layouts():
     model = pages.fit_blocks(pages.training_pages())
     right = total = 0
