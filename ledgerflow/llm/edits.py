@@ -37,18 +37,17 @@ def stays(seed: int = 11) -> np.ndarray:
 
 
 @cache
-def samples(octaves: int, seed: int = 12) -> tuple[np.ndarray, np.ndarray]:
-    """Steps at which every walk is read, and the number of steps each stands for.
+def samples(octaves: int, seed: int = 12) -> np.ndarray:
+    """Steps at which every walk is read for its fingerprint.
 
     The first 16 steps are all read; from then on 16 steps of each octave, so
     the samples of a text grow with the logarithm of its length, without end.
     """
-    steps, weights = [np.arange(PER_OCTAVE)], [np.ones(PER_OCTAVE)]
+    steps = [np.arange(PER_OCTAVE)]
     for k in range(4, octaves):
         width = (1 << k) // PER_OCTAVE
         steps.append((1 << k) + np.arange(PER_OCTAVE) * width + np.random.default_rng([seed, k]).integers(0, width, PER_OCTAVE))
-        weights.append(np.full(PER_OCTAVE, float(width)))
-    return np.concatenate(steps), np.concatenate(weights)
+    return np.concatenate(steps)
 
 
 def walk_ends(kinds: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -79,33 +78,31 @@ def walk_ends(kinds: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return left
 
 
-def fingerprints(texts: list[str]) -> list[str]:
-    """One symbol for each sampled step: the kind of character on which the text's walk stands.
-
-    Equal texts have equal fingerprints; an empty text has an empty one.
-    """
+def walks(texts: list[str]) -> list[np.ndarray]:
+    """The whole walk of each text: the kind of character on which it stands at every step."""
     lengths = np.array([len(t) for t in texts], dtype=np.int64)
     starts = np.concatenate([[0], lengths.cumsum()])
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     kinds = ((points * np.uint32(2654435761)) >> np.uint32(26)).astype(np.uint8)
     left = walk_ends(kinds, starts[:-1], lengths)
-    steps, _ = samples(int(max(left.max(initial=1), 16)).bit_length() + 1)
-    out = []
-    for a, b in zip(starts[:-1], starts[1:]):
-        own = left[a:b]
-        read = steps[:np.searchsorted(steps, own[-1])] if b > a else steps[:0]
-        out.append(SYMBOLS[kinds[a + np.searchsorted(own, read, side="right")]].tobytes().decode("ascii"))
-    return out
+    return [np.repeat(kinds[a:b], np.diff(left[a:b], prepend=0)) for a, b in zip(starts[:-1], starts[1:])]
+
+
+def fingerprint(walk: np.ndarray) -> str:
+    """One symbol for each sampled step of a walk."""
+    steps = samples(max(len(walk), 16).bit_length() + 1)
+    return SYMBOLS[walk[steps[:np.searchsorted(steps, len(walk))]]].tobytes().decode("ascii")
+
+
+def fingerprints(texts: list[str]) -> list[str]:
+    """The fingerprint of each text. Equal texts have equal ones; an empty text has an empty one."""
+    return [fingerprint(walk) for walk in walks(texts)]
 
 
-def likeness(a: str, b: str) -> float:
-    """Share of equal steps of two walks, from 0 to 1, estimated from their samples; 1 for two empty texts."""
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """Share of equal steps of two whole walks, from 0 to 1; steps that only the longer one has differ. 1 for two empty texts."""
     n, m = min(len(a), len(b)), max(len(a), len(b))
-    if not m:
-        return 1.0
-    weights = samples(max(m // PER_OCTAVE + 4, 5))[1][:m]
-    same = np.frombuffer(a[:n].encode(), np.uint8) == np.frombuffer(b[:n].encode(), np.uint8)
-    return float(weights[:n] @ same / weights.sum())
+    return np.count_nonzero(a[:n] == b[:n]) / m if m else 1.0
 
 
 def share_band(a: str, b: str) -> bool:
@@ -153,8 +150,9 @@ def fingerprint_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
 
     The edit puts the beginning of the next document (by doc_id) in place of
     the last quarter. near_edited and near_next compare the document with its
-    edited text and with the next document; candidate_edited and
-    candidate_next tell whether a search by bands would compare them at all.
+    edited text and with the next document, over their whole walks; candidate_edited and
+    candidate_next tell whether a search by bands would compare them at all;
+    no such search over all pairs is made here.
     A null text counts as empty. Rows without a doc_id are left out.
     """
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -167,9 +165,10 @@ def fingerprint_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
             held = rows.iloc[-1:]
             texts = rows["text"].tolist()
             edited = [edited_text(a, b) for a, b in zip(texts, texts[1:])]
-            own, new = fingerprints(texts), fingerprints(edited)
-            out = [(doc_id, len(text), hashlib.sha256(edit.encode("utf-8", "replace")).hexdigest(), a, e, likeness(a, e), likeness(a, b), share_band(a, e), share_band(a, b))
-                   for doc_id, closes, text, edit, a, b, e in zip(rows["doc_id"], rows["closes"], texts, edited, own, own[1:], new) if not closes]
+            own, new = walks(texts), walks(edited)
+            marks, new_marks = [fingerprint(w) for w in own], [fingerprint(w) for w in new]
+            out = [(doc_id, len(text), hashlib.sha256(edit.encode("utf-8", "replace")).hexdigest(), a, e, likeness(x, z), likeness(x, y), share_band(a, e), share_band(a, b))
+                   for doc_id, closes, text, edit, a, b, e, x, y, z in zip(rows["doc_id"], rows["closes"], texts, edited, marks, marks[1:], new_marks, own, own[1:], new) if not closes]
             yield pd.DataFrame(out, columns=columns)
 
     return with_next(docs.where("doc_id is not null"), parts).mapInPandas(

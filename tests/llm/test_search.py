@@ -8,6 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import edits, licenses, mixing, simhash, topk
+from tests.llm.conftest import filler
 
 
 def classes(ids, linked):
@@ -98,6 +99,14 @@ def test_mix_meets_its_targets_and_repeats_no_document_too_often(docs, rows, no_
     assert mixing.mix_sources(no_docs).count() == 0
 
 
+def test_likeness_sees_edits_between_the_samples_of_a_long_text():
+    text = filler(7, 20_000)
+    edited = [text[:at] + "#" * 300 + text[at + 300:] for at in range(60_000, 80_000, 1000)]
+    own, *others = edits.walks([text, *edited])
+    assert any(edits.fingerprint(own) == edits.fingerprint(walk) for walk in others)
+    assert all(0.3 < edits.likeness(own, walk) < 1 for walk in others) and edits.likeness(own, own) == 1
+
+
 def test_edit_fingerprints(docs, rows, no_docs):
     got = {r.doc_id: r for r in edits.fingerprint_edits(docs, parts=4).collect()}
     ids = sorted(rows)
