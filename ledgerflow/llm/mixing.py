@@ -105,13 +105,16 @@ def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     """The documents of the mix: each as often as the mix takes its words, in whole copies.
 
     A part of a document becomes a copy with that part as its chance, drawn
-    from its id, so that sources keep to their targets on the whole.
+    from its id, so that sources keep to their targets on the whole. A
+    document without an id takes part like any other, with a hash of its
+    source and text in place of the id, and is returned without an id.
     """
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("source", "text"))
     share = F.col("taken") / F.greatest("size", F.lit(1))
     chance = F.pmod(F.xxhash64("doc_id", F.lit(seed + 3)), F.lit(1 << 30)) / (1 << 30)
-    copies = mix_sources(docs, seed=seed).select(F.col("doc_id").alias("_id"), (F.floor(share) + (chance < share - F.floor(share)).cast("int")).alias("_copies"))
+    copies = mix_sources(docs.select(key.alias("doc_id"), "source", "text"), seed=seed).select(F.col("doc_id").alias("_id"), (F.floor(share) + (chance < share - F.floor(share)).cast("int")).alias("_copies"))
     copies = copies.where("_copies > 0").groupBy("_id").agg(F.max("_copies").cast("int").alias("_copies"))
-    whole = docs.select(F.col("doc_id").alias("_id"), F.struct(*docs.columns).alias("doc"))  # other columns may have any name
+    whole = docs.select(key.alias("_id"), F.struct(*docs.columns).alias("doc"))  # other columns may have any name
     return whole.join(copies, "_id").select("doc", F.explode(F.sequence(F.lit(1), "_copies"))).select("doc.*")
 
 

@@ -99,6 +99,13 @@ def test_mix_meets_its_targets_and_repeats_no_document_too_often(docs, rows, no_
     assert mixing.mix_sources(no_docs).count() == 0
 
 
+def test_documents_without_an_id_stay_in_the_mix(spark):
+    table = spark.createDataFrame([(i if i % 2 else None, "s", filler(i, 2000)) for i in range(40)], "doc_id long, source string, text string")
+    got = mixing.mixed_documents(table).collect()
+    without = {r.text for r in got if r.doc_id is None}
+    assert len(without) > 10 and without <= {filler(i, 2000) for i in range(0, 40, 2)}
+
+
 def test_likeness_sees_edits_between_the_samples_of_a_long_text():
     text = filler(7, 20_000)
     edited = [text[:at] + "#" * 300 + text[at + 300:] for at in range(60_000, 80_000, 1000)]
