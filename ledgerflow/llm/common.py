@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +32,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def map_texts(docs: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], columns: str) -> DataFrame:
+    """The documents' rows put through ``run``, which returns doc_id and the given columns.
+
+    Ids travel as text: beside a null, pandas would turn whole numbers into
+    floating-point ones, which cannot tell large ids apart.
+    """
+    out = docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(run, f"doc_id string, {columns}")
+    return out.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
 def fold(doc_id: Column, parts: int) -> Column:
     """A document's fold, from 0 to parts - 1: the CRC-32 of its id as text, modulo parts."""
     return F.crc32(doc_id.cast("string")) % F.lit(parts)
