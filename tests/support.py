@@ -54,12 +54,12 @@ def normalized(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
-    """Run reference SQL over the landed tables of a folder."""
+    """Run reference SQL over the tables of a folder."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in [*LANDED, "topic_records"]:
-        if os.path.exists(f"{data_dir}/{t}.parquet"):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(data_dir, t)}.parquet'")
+    for file in sorted(os.listdir(data_dir)):
+        if file.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {file.removesuffix('.parquet')} AS SELECT * FROM '{os.path.join(data_dir, file)}'")
     return con.execute(sql).df()
 
 
