@@ -13,11 +13,15 @@ document of a smaller id. It sorts suffixes, but not all of them:
    shares with the last winner and compares only what follows them.
 5. Equal neighbours tell which windows around a place are repeats. The answers go
    back to the run they came from, and the passages are cut out of the texts.
+
+The texts are packed into slices first. A slice is what a task sorts at once, and
+it travels compressed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,12 +30,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import map_texts, read_table, slices, stored
+from ledgerflow.llm.common import read_table, slices, stored
 
 GRAM = 16
 BASE = 0x9E3779B97F4A7C15
 PAD = 0xFF  # never occurs in UTF-8
-SLICE = 12_000_000  # characters that a task sorts at once
+SLICE = 6_000_000  # characters that a task sorts at once
 RANGE = 16_000_000  # bytes of text for each range of hashes or suffixes
 
 
@@ -55,7 +59,7 @@ def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:-rest], values[rest:]) if rest else values
 
 
-def chosen_places(text: np.ndarray, ends: np.ndarray, span: int, block: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+def chosen_places(text: np.ndarray, ends: np.ndarray, span: int, block: int = 1 << 18) -> tuple[np.ndarray, np.ndarray]:
     """Places whose gram has the least hash of a window, and these hashes.
 
     ``text`` holds documents end to end; windows do not reach over ``ends``.
@@ -79,59 +83,83 @@ def chosen_places(text: np.ndarray, ends: np.ndarray, span: int, block: int = 1
     return np.concatenate(places), np.concatenate(hashes)
 
 
-def joined_texts(texts: pd.Series, gap: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts as UTF-8 bytes in one array, with ``gap`` pads before, between and after; where each starts and ends."""
-    raw = [(t or "").encode("utf-8", "replace") for t in texts]
-    sizes = np.fromiter(map(len, raw), np.int64, len(raw))
-    starts = np.cumsum(sizes + gap) - sizes
-    pad = bytes([PAD]) * gap
-    return np.frombuffer(pad + b"".join(t + pad for t in raw), np.uint8), starts, starts + sizes
+def packed(numbers: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers as compressed steps, byte by byte: the high bytes are almost all 0."""
+    steps = np.diff(numbers, prepend=0).astype(np.uint32)
+    return zstandard.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+
+
+def unpacked(raw: bytes) -> np.ndarray:
+    steps = np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(steps.T).view(np.uint32).ravel().cumsum(dtype=np.int64)
+
+
+def text_slices(docs: DataFrame) -> DataFrame:
+    """The documents' texts end to end in compressed slices, with their ids and the places where they end."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for number, frame in enumerate(slices(frames, "text", SLICE)):
+            raw = [(t or "").encode("utf-8", "replace") for t in frame["text"]]
+            ends = np.cumsum([len(t) for t in raw])
+            yield pd.DataFrame({"slice": [(TaskContext.get().partitionId() << 32) + number], "ids": [frame["doc_id"].to_numpy(np.int64).tobytes()],
+                                "ends": [ends.tobytes()], "text": [zstandard.compress(b"".join(raw), 3)]})
+
+    return docs.select("doc_id", "text").mapInPandas(run, "slice long, ids binary, ends binary, text binary")
+
+
+def opened(ids: bytes, ends: bytes, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, ends and text of a slice."""
+    return np.frombuffer(ids, np.int64), np.frombuffer(ends, np.int64), np.frombuffer(zstandard.decompress(text), np.uint8)
+
+
+def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal keys start, and how long they are."""
+    start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return start, np.diff(np.append(start, len(keys)))
 
 
-def gram_rows(docs: DataFrame, span: int, ranges: int) -> DataFrame:
-    """The chosen places of every document, packed by range of their hashes.
+def gram_rows(texts: DataFrame, span: int, ranges: int) -> DataFrame:
+    """The chosen places of every slice, packed by range of their hashes.
 
     A gram that several documents of a slice share is known to be shared. Only
-    two of its places are sent to be compared; the rest travel without a hash.
-    A gram that every document holds thus sends few rows to one range.
+    one of its places is sent to be compared; all of them travel without a hash.
+    A gram that every document holds thus sends one row of each slice to a range.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames, "text", SLICE):
-            text, starts, ends = joined_texts(frame["text"])
-            places, hashes = chosen_places(text, ends, span)
-            doc = np.searchsorted(ends, places, side="right")
-            ids, places = frame["doc_id"].to_numpy()[doc], places - starts[doc]
-            order = np.argsort(hashes, kind="stable")
-            edge = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0)) if len(order) else np.empty(0, np.int64)
-            size = np.diff(np.append(edge, len(order)))
-            shared = ids[order[edge]] != ids[order[edge + size - 1]]
-            known = np.zeros(len(order), dtype=bool)
-            known[order[np.repeat(shared, size)]] = True
-            known[order[edge[shared]]] = known[order[(edge + size - 1)[shared]]] = False
-            part = (hashes >> np.uint64(32)).astype(np.int64) * ranges >> 32
-            rows = []
-            for k in np.unique(part).tolist():
-                own, plain = np.flatnonzero((part == k) & ~known), np.flatnonzero((part == k) & known)
-                rows.append((k, hashes[own].astype(np.uint32).tobytes(), ids[own].astype(np.int64).tobytes(), places[own].astype(np.uint32).tobytes(),
-                             ids[plain].astype(np.int64).tobytes(), places[plain].astype(np.uint32).tobytes()))
-            yield pd.DataFrame(rows, columns=["range", "grams", "ids", "places", "known_ids", "known_places"])
-
-    return docs.select("doc_id", "text").mapInPandas(run, "range int, grams binary, ids binary, places binary, known_ids binary, known_places binary")
+        for frame in frames:
+            for name, *own in frame.itertuples(index=False):
+                ids, ends, text = opened(*own)
+                places, hashes = chosen_places(text, ends, span)
+                doc_ids = ids[np.searchsorted(ends, places, side="right")]
+                order = np.argsort(hashes, kind="stable")
+                start, size = groups(hashes[order])
+                shared = doc_ids[order[start]] != doc_ids[order[start + size - 1]]
+                known = np.zeros(len(order), dtype=bool)
+                known[order[np.repeat(shared, size)]] = True
+                sent = ~known
+                sent[order[start[shared]]] = True
+                part = (hashes >> np.uint64(32)).astype(np.int64) * ranges >> 32
+                rows = [(k, name, hashes[sent & (part == k)].astype(np.uint32).tobytes(), packed(places[sent & (part == k)]), packed(places[known & (part == k)]))
+                        for k in np.unique(part).tolist()]
+                yield pd.DataFrame(rows, columns=["range", "slice", "grams", "places", "known"])
+
+    return texts.select("slice", "ids", "ends", "text").mapInPandas(run, "range int, slice long, grams binary, places binary, known binary")
 
 
 def shared_places(grams: DataFrame) -> DataFrame:
-    """doc_id and place of every chosen place whose gram occurs in several documents."""
+    """For each slice the chosen places whose gram occurs in several documents."""
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        read = lambda column, kind: np.frombuffer(b"".join(frame[column]), kind)
-        hashes, ids, places = read("grams", np.uint32), read("ids", np.int64), read("places", np.uint32)
-        order = np.lexsort((ids, hashes))
-        edge = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0)) if len(order) else np.empty(0, np.int64)
-        size = np.diff(np.append(edge, len(order)))
-        keep = order[np.repeat(ids[order[edge]] != ids[order[edge + size - 1]], size)]
-        return pd.DataFrame({"doc_id": np.concatenate([ids[keep], read("known_ids", np.int64)]),
-                             "place": np.concatenate([places[keep], read("known_places", np.uint32)]).astype(np.int64)})
+        places = [unpacked(p) for p in frame["places"]]
+        of = np.repeat(np.arange(len(frame)), [len(p) for p in places])
+        hashes = np.frombuffer(b"".join(frame["grams"]), np.uint32)
+        order = np.argsort(hashes, kind="stable")
+        start, size = groups(hashes[order])
+        keep = np.zeros(len(order), dtype=bool)
+        keep[order[np.repeat(of[order[start]] != of[order[start + size - 1]], size)]] = True
+        at = np.cumsum([0, *map(len, places)])
+        found = [np.union1d(own[keep[a:a + len(own)]], unpacked(known)) for own, a, known in zip(places, at, frame["known"])]
+        return pd.DataFrame({"slice": frame["slice"], "places": [packed(p) for p in found]})
 
-    return grams.groupBy("range").applyInPandas(run, "doc_id long, place long")
+    return grams.groupBy("range").applyInPandas(run, "slice long, places binary")
 
 
 def words_of(strings: np.ndarray) -> np.ndarray:
@@ -263,42 +291,44 @@ def repeated_around(strings: np.ndarray, shared: np.ndarray, first: np.ndarray,
     return left, right
 
 
-def suffix_runs(docs: DataFrame, places: DataFrame, splitters: np.ndarray, span: int) -> DataFrame:
-    """Sorted, front-coded runs of the suffixes at the given places, cut at the splitters.
+class Run(NamedTuple):
+    """The suffixes at some places of a slice: the distinct ones in order, and who has them."""
 
-    A run's row of range -1 tells which documents and places have each of its
-    suffixes. It stays behind; only distinct suffixes with their smallest
-    document id travel.
-    """
+    strings: np.ndarray  # span bytes from the place on, then those before it, backwards
+    of: np.ndarray  # for each place its suffix
+    places: np.ndarray
+    ids: np.ndarray
+
+
+def sorted_run(ids: np.ndarray, ends: np.ndarray, text: np.ndarray, places: pd.Series, span: int) -> Run:
+    """Sort the suffixes of a slice; bytes beyond a document are pads."""
     back = span - GRAM
-    at = places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    at = np.unique(np.concatenate([np.empty(0, np.int64), *map(unpacked, places)]))
+    doc = np.searchsorted(ends, at, side="right")
+    pad = np.full(span, PAD, np.uint8)
+    padded = np.concatenate([pad, *(part for own in np.split(text, ends[:-1]) for part in (own, pad))])
+    around = np.lib.stride_tricks.sliding_window_view(padded, back + span)[at + span * (doc + 1) - back]
+    strings = np.concatenate([around[:, back:], around[:, :back][:, ::-1]], axis=1)
+    order = sorted_order(strings)
+    strings = strings[order]
+    new = np.append(True, common_prefixes(strings)[1:] < strings.shape[1])[:len(order)]
+    return Run(strings[new], np.cumsum(new) - 1, at[order], ids[doc[order]])
+
+
+def suffix_runs(texts: DataFrame, places: DataFrame, splitters: np.ndarray, span: int) -> DataFrame:
+    """Sorted, front-coded runs of distinct suffixes with the smallest id that has each, cut at the splitters."""
+    def run(own: pd.DataFrame, places: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for name, *packed_text in own[["slice", "ids", "ends", "text"]].itertuples(index=False):
+            found = sorted_run(*opened(*packed_text), places["places"], span)
+            if len(found.of):
+                first = np.minimum.reduceat(found.ids, groups(found.of)[0])
+                part = np.searchsorted(splitters, words_of(found.strings[:, :8])[:, 0], side="right")
+                for low, n in zip(*groups(part)):
+                    rows.append((part[low], name, low, n, front_coded(found.strings[low:low + n]), first[low:low + n].tobytes()))
+        return pd.DataFrame(rows, columns=["range", "slice", "head", "n", "packed", "first"])
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for number, frame in enumerate(slices(frames, "text", SLICE)):
-            text, starts, ends = joined_texts(frame["text"], gap=span)
-            doc = np.repeat(np.arange(len(frame)), frame["places"].str.len())
-            place = np.concatenate([np.asarray(p, np.int64) for p in frame["places"]])
-            inside = place + GRAM <= (ends - starts)[doc]
-            doc, place = doc[inside], place[inside]
-            around = np.lib.stride_tricks.sliding_window_view(text, back + span)[starts[doc] + place - back]
-            strings = np.concatenate([around[:, back:], around[:, :back][:, ::-1]], axis=1)
-            order = sorted_order(strings)
-            strings, ids, place = strings[order], frame["doc_id"].to_numpy(np.int64)[doc[order]], place[order]
-            edge = np.flatnonzero(np.append(True, common_prefixes(strings)[1:] < strings.shape[1])) if len(order) else np.empty(0, np.int64)
-            name = f"{TaskContext.get().partitionId()}-{number}"
-            if not len(edge):
-                continue
-            sizes = np.diff(np.append(edge, len(order)))
-            members = sizes.astype(np.uint32).tobytes() + ids.tobytes() + place.astype(np.uint32).tobytes()
-            rows = [(name, -1, len(edge), len(order), zstandard.compress(members, 1), b"")]
-            strings, first = strings[edge], np.minimum.reduceat(ids, edge)
-            part = np.searchsorted(splitters, words_of(strings[:, :8])[:, 0], side="right")
-            for k in np.unique(part).tolist():
-                low, high = np.searchsorted(part, [k, k + 1])
-                rows.append((name, k, int(low), int(high - low), front_coded(strings[low:high]), first[low:high].tobytes()))
-            yield pd.DataFrame(rows, columns=["run", "range", "head", "n", "packed", "first"])
-
-    return docs.select("doc_id", "text").join(at, "doc_id").mapInPandas(run, "run string, range int, head long, n long, packed binary, first binary")
+    return texts.groupBy("slice").cogroup(places.groupBy("slice")).applyInPandas(run, "range int, slice long, head long, n long, packed binary, first binary")
 
 
 def merged_ranges(runs: DataFrame, span: int) -> DataFrame:
@@ -317,42 +347,43 @@ def merged_ranges(runs: DataFrame, span: int) -> DataFrame:
         distinct = np.empty(len(order), np.int64)
         distinct[order] = np.repeat(np.arange(len(edge)), np.diff(np.append(edge, len(order))))
         pieces = [distinct[h:h + n] for h, n in zip(heads, frame["n"], strict=True)]
-        return pd.DataFrame({"run": frame["run"], "head": frame["head"], "first": [least[p].tobytes() for p in pieces],
+        return pd.DataFrame({"slice": frame["slice"], "head": frame["head"], "first": [least[p].tobytes() for p in pieces],
                              "left": [left[p].astype(np.uint8).tobytes() for p in pieces], "right": [right[p].astype(np.uint8).tobytes() for p in pieces]})
 
-    return runs.where("range >= 0").groupBy("range").applyInPandas(run, "run string, head long, first binary, left binary, right binary")
-
-
-def union_of(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping or touching stretches joined, in order."""
-    order = np.argsort(starts, kind="stable")
-    starts, reach = starts[order], np.maximum.accumulate(ends[order])
-    new = np.append(True, starts[1:] > reach[:-1])[:len(starts)]
-    return starts[new], reach[np.append(np.flatnonzero(new)[1:] - 1, len(starts) - 1)] if len(starts) else reach
-
-
-def repeated_stretches(runs: DataFrame, answers: DataFrame, span: int) -> DataFrame:
-    """doc_id, starts and ends of the stretches that a document repeats from one of a smaller id."""
-    def run(members: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        found = found.sort_values("head")
-        first, left, right = (np.frombuffer(b"".join(found[c]), kind) for c, kind in (("first", np.int64), ("left", np.uint8), ("right", np.uint8)))
-        for n, size, packed in zip(members["head"], members["n"], members["packed"], strict=True):
-            raw = zstandard.decompress(packed)
-            of = np.repeat(np.arange(n), np.frombuffer(raw, np.uint32, n))
-            ids, place = np.frombuffer(raw, np.int64, size, 4 * n), np.frombuffer(raw, np.uint32, size, 4 * n + 8 * size).astype(np.int64)
-            again = ids > first[of]  # the first document has all of it
-            low = np.maximum(place - np.where(again, span - GRAM, left[of]), 0)
-            high = place + np.where(again, span, right[of])
-            some = np.flatnonzero(again | (right[of] > 0))
-            some = some[np.argsort(ids[some], kind="stable")]
-            for own in np.split(some, np.flatnonzero(np.diff(ids[some])) + 1):
-                if len(own):
-                    rows.append((ids[own[0]], *union_of(low[own], high[own])))
-        return pd.DataFrame(rows, columns=["doc_id", "starts", "ends"])
-
-    members = runs.where("range = -1").select("run", "head", "n", "packed")
-    return members.groupBy("run").cogroup(answers.groupBy("run")).applyInPandas(run, "doc_id long, starts array<long>, ends array<long>")
+    return runs.groupBy("range").applyInPandas(run, "slice long, head long, first binary, left binary, right binary")
+
+
+def cut_texts(texts: DataFrame, places: DataFrame, answers: DataFrame, span: int) -> DataFrame:
+    """Every document without its repeated passages; the run of each slice is sorted again to tell whom the answers are for."""
+    def run(own: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"doc_id": [], "text": [], "n_bytes": [], "n_removed": [], "n_spans": []})]
+        told = told.sort_values("head")
+        answers = told[told["first"].notna()]
+        first, left, right = (np.frombuffer(b"".join(answers[c]), kind) for c, kind in (("first", np.int64), ("left", np.uint8), ("right", np.uint8)))
+        for packed_text in own[["ids", "ends", "text"]].itertuples(index=False):
+            ids, ends, text = opened(*packed_text)
+            starts = np.append(0, ends[:-1])
+            found = sorted_run(ids, ends, text, told["places"].dropna(), span)
+            again = found.ids > first[found.of]  # the first document has all that surrounds the place
+            some = np.flatnonzero(again | (right[found.of] > 0))
+            place, of, again = found.places[some], found.of[some], again[some]
+            doc = np.searchsorted(ends, place, side="right")
+            low = np.maximum(place - np.where(again, span - GRAM, left[of]), starts[doc])
+            high = np.minimum(place + np.where(again, span, right[of]), ends[doc])
+            gone = (np.bincount(low, minlength=len(text) + 1) - np.bincount(high, minlength=len(text) + 1)).cumsum()[:-1] > 0
+            begins = gone & ~np.append(False, gone[:-1])[:len(gone)]
+            begins[starts[starts < ends]] = gone[starts[starts < ends]]
+            count = lambda marks: np.diff(np.append(0, np.cumsum(marks))[np.append(0, ends)])
+            removed, kept = count(gone), text[~gone].tobytes()
+            size = np.diff(np.append(0, ends))
+            to = np.cumsum(size - removed)
+            out.append(pd.DataFrame({"doc_id": ids, "text": [kept[a:b] for a, b in zip(np.append(0, to[:-1]), to)],
+                                     "n_bytes": size, "n_removed": removed, "n_spans": count(begins)}))
+        return pd.concat(out[1:] or out)
+
+    told = places.select("slice", "places", F.lit(0).cast("long").alias("head"), *[F.lit(None).cast("binary").alias(c) for c in ("first", "left", "right")]).unionByName(
+        answers.withColumn("places", F.lit(None).cast("binary")))
+    return texts.groupBy("slice").cogroup(told.groupBy("slice")).applyInPandas(run, "doc_id long, text binary, n_bytes long, n_removed long, n_spans long")
 
 
 def splitters_of(docs: DataFrame, ranges: int, span: int, n_docs: int) -> np.ndarray:
@@ -361,9 +392,10 @@ def splitters_of(docs: DataFrame, ranges: int, span: int, n_docs: int) -> np.nda
     Only the balance of the ranges depends on this sample; up to 20,000
     characters of each of its documents are looked at.
     """
-    texts = docs.where("text is not null").sample(min(1.0, 1000 / max(n_docs, 1)), seed=7).select(F.substring("text", 1, 20_000).alias("text")).toPandas()["text"]
-    text, _, ends = joined_texts(texts)
-    places, _ = chosen_places(text, ends, span)
+    sample = docs.where("text is not null").sample(min(1.0, 1000 / max(n_docs, 1)), seed=7).select(F.encode(F.substring("text", 1, 20_000), "utf-8").alias("text"))
+    raw = [bytes(t) for t in sample.toPandas()["text"]]
+    text = np.frombuffer(b"".join(raw), np.uint8)
+    places, _ = chosen_places(text, np.cumsum([len(t) for t in raw], dtype=np.int64), span)
     if not len(places):
         return np.empty(0, np.uint64)
     heads = np.sort(words_of(np.lib.stride_tricks.sliding_window_view(text, 8)[places])[:, 0])
@@ -375,32 +407,20 @@ def without_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
 
     Returns doc_id, text (the bytes left, as binary), n_bytes, n_removed and
     n_spans (removed stretches). Passages are judged on the texts as given, and
-    overlapping ones count. A null text is empty. An id stands for one text: a
-    repeated row gives a repeated result. A row without an id keeps its text and
-    is no source of repeats.
+    overlapping ones count. A null text is empty. Rows that share an id take
+    nothing from each other. A row without an id keeps its text and is no
+    source of repeats.
     """
     n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     ranges = (n_bytes or 0) // RANGE + 8
     known = docs.where("doc_id is not null")
-    places = shared_places(gram_rows(known, span, ranges))
-    runs = stored(suffix_runs(known, places, splitters_of(known, ranges, span, n_docs), span), "suffix_runs")
-    stretches = repeated_stretches(runs, merged_ranges(runs, span), span).groupBy("doc_id").agg(
-        F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
-
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames, "text", SLICE):
-            rows = []
-            for text, starts, ends in zip(frame["text"], frame["starts"], frame["ends"], strict=True):
-                raw = (text or "").encode("utf-8", "replace")
-                low, high = union_of(starts, np.minimum(ends, len(raw))) if starts is not None else ([], [])
-                kept = [raw[a:b] for a, b in zip([0, *high], [*low, len(raw)], strict=True)]
-                rows.append((b"".join(kept), len(raw), len(low)))
-            out = pd.DataFrame(rows, columns=["text", "n_bytes", "n_spans"])
-            out.insert(0, "doc_id", frame["doc_id"])
-            out["n_removed"] = out["n_bytes"] - out["text"].str.len()
-            yield out
-
-    return map_texts(docs.select("doc_id", "text").join(stretches, "doc_id", "left"), cut, "text binary, n_bytes long, n_removed long, n_spans long")
+    texts = stored(text_slices(known), "texts")
+    places = stored(shared_places(gram_rows(texts, span, ranges)), "places")
+    runs = suffix_runs(texts, places, splitters_of(known, ranges, span, n_docs), span)
+    whole = F.coalesce(F.encode("text", "utf-8"), F.lit(b""))
+    others = docs.where("doc_id is null").select("doc_id", whole.alias("text"), F.octet_length(whole).cast("long").alias("n_bytes"),
+                                                 F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
+    return cut_texts(texts, places, merged_ranges(runs, span), span).union(others)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
