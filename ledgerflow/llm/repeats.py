@@ -35,7 +35,7 @@ from ledgerflow.llm.common import read_table, slices, stored
 GRAM = 16
 BASE = 0x9E3779B97F4A7C15
 PAD = 0xFF  # never occurs in UTF-8
-SLICE = 6_000_000  # characters that a task sorts at once
+SLICE = 3_000_000  # characters that a task sorts at once
 RANGE = 16_000_000  # bytes of text for each range of hashes or suffixes
 
 
