@@ -10,7 +10,7 @@ from ledgerflow.streaming import balances as sb
 from ledgerflow.streaming import enrichment as se
 from ledgerflow.streaming import users as su
 from ledgerflow.streaming import words as sw
-from tests.support import T0, assert_same_rows, duck, publish, stage_slices
+from tests.support import T0, assert_same_rows, at, duck, publish, stage_slices, write_landed
 from datetime import timedelta
 
 CUTS = [T0 + timedelta(days=d) for d in (8, 16, 24)]
@@ -153,3 +153,31 @@ def test_a_stream_goes_on_after_a_crash_behind_its_last_write(spark, odd_dir, sc
     assert_same_rows(sw.read_word_counts(spark, out).toPandas(), duck(odd_dir, words.WORD_COUNT_SQL))
     with pytest.raises(Exception, match="another stream"):
         start(f"{scratch}/new-checkpoint").awaitTermination()
+
+
+def kept_keys(spark, checkpoint):
+    """The keys that the stream's last stateful operator has state for."""
+    return {r.name for r in spark.read.format("statestore").load(checkpoint).selectExpr("key.key AS name").collect()}
+
+
+def test_streams_keep_balances_and_users_in_their_checkpoints(spark, scratch):
+    """Outputs are moved away between two runs: only the checkpoint tells the second run what came before."""
+    first, second = f"{scratch}/first", f"{scratch}/second"
+    write_landed(spark, f"{scratch}/in1", "bank_transactions", [(1, at(1), "ann", '{"amount": 9223372036854775807}'), (2, at(2), "bob", '{"amount": 3}'), (3, at(2), "bob", "{")])
+    write_landed(spark, f"{scratch}/in2", "bank_transactions", [(4, at(3), "ann", '{"amount": 2}'), (5, at(3), "cy", '{"amount": 9007199254740993}'), (2, at(2), "bob", '{"amount": 3}')])
+    for run, out in ((1, first), (2, second)):
+        txns = stream_landed(spark, f"{scratch}/in[1-{run}]/bank_transactions.parquet", "bank_transactions")
+        sb.start_balance_stream(txns, out, f"{scratch}/balances").awaitTermination()
+    assert {(r.record_id, r.balance) for r in sb.read_balances(spark, second).collect()} == {(4, -2**63 + 1), (5, 9007199254740993)}
+
+    write_landed(spark, f"{scratch}/in1", "user_changes", [(1, at(1), "ann", "a"), (2, at(1), "bob", "b"), (3, at(1), "cy", "")])
+    write_landed(spark, f"{scratch}/in2", "user_changes", [(4, at(5), "bob", None), (5, at(7), "ann", "a2")])
+    write_landed(spark, f"{scratch}/in1", "user_purchases", [(1, at(0), "ann", "p")])
+    write_landed(spark, f"{scratch}/in2", "user_purchases", [(2, at(4), "bob", "p"), (3, at(6), "bob", "q"), (4, at(6), "ann", "r"), (5, at(6), "cy", "s"), (6, at(7), "ann", "t")])
+    for run, out in ((1, first), (2, second)):
+        feeds = [stream_landed(spark, f"{scratch}/in[1-{run}]/{t}.parquet", t) for t in ("user_changes", "user_purchases")]
+        se.start_enrich_stream(*feeds, out, f"{scratch}/users").awaitTermination()
+    assert {(r.purchase_id, r.value) for r in se.read_enriched(spark, second).collect()} == {
+        (2, "Purchase=p,UserInfo=[b]"), (3, "Purchase=q,UserInfo=null"), (4, "Purchase=r,UserInfo=[a]"),
+        (5, "Purchase=s,UserInfo=[]"), (6, "Purchase=t,UserInfo=[a2]")}
+    assert kept_keys(spark, f"{scratch}/users") == {"ann", "cy"}
