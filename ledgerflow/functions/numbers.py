@@ -66,3 +66,20 @@ def long_from_parts(integral: Column, as_double: Column) -> Column:
 def java_trim(col: Column) -> Column:
     """Strip leading and trailing characters up to U+0020, as Java's String.trim does."""
     return F.regexp_replace(col, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+
+
+_SPAN, _HALF = Decimal(2**64), Decimal(2**63)
+
+
+def place_in_order(ts: Column, record_id: Column) -> Column:
+    """A record's time and id packed into one number that sorts by time, then id.
+
+    Its minimum or maximum plans as a hash aggregate; that of a struct would
+    sort all rows.
+    """
+    return F.unix_micros(ts).cast("decimal(17,0)") * F.lit(_SPAN) + (record_id.cast("decimal(19,0)") + F.lit(_HALF))
+
+
+def id_at_place(place: Column) -> Column:
+    """The record id in a number of ``place_in_order``."""
+    return (F.pmod(place, F.lit(_SPAN)) - F.lit(_HALF)).cast("bigint")
