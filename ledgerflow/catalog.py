@@ -6,9 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import balances, enrichment, quality, topics, transactions, users, words
+from ledgerflow.plans import balances, enrichment, erasure, quality, topics, transactions, users, words
 from ledgerflow.streaming import balances as stream_balances
 from ledgerflow.streaming import enrichment as stream_enrichment
+from ledgerflow.streaming import replays
+from ledgerflow.streaming import topics as stream_topics
 from ledgerflow.streaming import users as stream_users
 from ledgerflow.streaming import words as stream_words
 
@@ -33,7 +35,10 @@ NAMES = {
                  "purchase_item_counts", "purchase_balance_asof", "purchase_context_asof",
                  "transactions_enriched_asof", "enrich_job"],
     quality: ["redelivered_records"],
-    topics: ["topic_ingest", "topic_gaps", "balance_takeover"],
+    topics: ["topic_ingest", "topic_gaps", "balance_takeover", "topics_job"],
+    erasure: ["enrich_erasure", "topic_erasure"],
+    stream_topics: ["topics_stream"],
+    replays: ["balance_stream_restart", "enrich_stream_replay"],
     stream_balances: ["balance_stream", "balance_stream_totals"],
     stream_enrichment: ["enrich_stream"],
     stream_users: ["user_table_stream"],

@@ -246,7 +246,7 @@ pur AS (SELECT purchase_id, any_value(ts) AS ts, any_value(key) AS key, any_valu
         FROM user_purchases WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY purchase_id)
 """
 
-_ASOF = f"""{CHANGES_CTE}, {PURCHASES_CTE},
+ASOF_CTE = f"""{CHANGES_CTE}, {PURCHASES_CTE},
 u AS (SELECT key, ts, 1 AS side, purchase_id AS id, value, NULL::STRUCT(info VARCHAR) AS ver FROM pur
       UNION ALL
       SELECT key, ts, 0, change_id, NULL, struct_pack(info := value) FROM chg),
@@ -261,19 +261,19 @@ _CURRENT = """cur AS (SELECT key, value AS info FROM (
   SELECT *, row_number() OVER (PARTITION BY key ORDER BY ts DESC, change_id DESC) AS r FROM chg)
   WHERE r = 1 AND value IS NOT NULL)"""
 
-ENRICH_ASOF_LEFT_SQL = f"""WITH {_ASOF}
+ENRICH_ASOF_LEFT_SQL = f"""WITH {ASOF_CTE}
 SELECT purchase_id, key, ts, 'Purchase=' || pvalue || ',UserInfo=' ||
        CASE WHEN present THEN '[' || info || ']' ELSE 'null' END AS value FROM seen_at"""
 
-ENRICH_ASOF_INNER_SQL = f"""WITH {_ASOF}
+ENRICH_ASOF_INNER_SQL = f"""WITH {ASOF_CTE}
 SELECT purchase_id, key, ts, 'Purchase=' || pvalue || ',UserInfo=[' || info || ']' AS value
 FROM seen_at WHERE present"""
 
-ENRICH_JOB_SQL = f"""WITH {_ASOF}
+ENRICH_JOB_SQL = f"""WITH {ASOF_CTE}
 SELECT purchase_id, key, ts, 'Purchase=' || pvalue || ',UserInfo=' ||
        CASE WHEN present THEN '[' || info || ']' ELSE 'null' END AS value, present AS matched FROM seen_at"""
 
-ENRICH_MISSES_SQL = f"""WITH {_ASOF}
+ENRICH_MISSES_SQL = f"""WITH {ASOF_CTE}
 SELECT purchase_id, key, ts, CASE WHEN seen THEN 'deleted' ELSE 'never' END AS reason
 FROM seen_at WHERE NOT present"""
 
@@ -286,11 +286,11 @@ ENRICH_SNAPSHOT_INNER_SQL = f"""WITH {CHANGES_CTE}, {PURCHASES_CTE}, {_CURRENT}
 SELECT purchase_id, pur.key, ts, 'Purchase=' || value || ',UserInfo=[' || info || ']' AS value
 FROM pur JOIN cur ON pur.key = cur.key"""
 
-ENRICH_REPAIRED_SQL = f"""WITH {_ASOF}, {_CURRENT}
+ENRICH_REPAIRED_SQL = f"""WITH {ASOF_CTE}, {_CURRENT}
 SELECT purchase_id, seen_at.key, ts, 'Purchase=' || pvalue || ',UserInfo=[' || cur.info || ']' AS value
 FROM seen_at JOIN cur ON seen_at.key = cur.key WHERE NOT present"""
 
-ENRICH_OBSERVED_SQL = f"""WITH {_ASOF},
+ENRICH_OBSERVED_SQL = f"""WITH {ASOF_CTE},
 pp AS (SELECT purchase_id, count(*) AS n, any_value(key) AS key, any_value(value) AS value
        FROM user_purchases GROUP BY purchase_id)
 SELECT CAST(sum(n) AS BIGINT) AS rows, count(*) AS purchases,
