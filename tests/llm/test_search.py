@@ -61,6 +61,18 @@ def test_license_phrases_equal_a_plain_scan_and_notices_forgive_small_changes(sp
     assert licenses.scan_licenses(no_docs).count() == 0
 
 
+def test_notices_need_their_own_words_and_versions(spark):
+    # Made-up texts that repeat parts of notices or name another version.
+    texts = {1: "released under released under released under", 2: "licensed under " * 6,
+             3: "This work is licensed under the GNU General Public License version 2",
+             4: "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1",
+             5: "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+             6: "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+             7: "This work is licensed under the GNU General Public License, version 3", 8: "Licensed under CC BY-SA 4.0"}
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert got == {1: "", 2: "", 3: "gpl", 4: "", 5: "mpl-2.0", 6: "mit", 7: "gpl,gpl-3.0", 8: "cc-by,cc-by-sa"}
+
+
 def test_top_products_equal_brute_force(spark):
     draw = random.Random(4)
     vectors = {i: [draw.choice([-0.5, 0.0, 0.25, draw.uniform(-1, 1)]) for _ in range(8)] for i in range(300)}
