@@ -15,11 +15,13 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.llm.common import read_table, slices
+from ledgerflow.llm.common import map_texts, read_table, slices
 
 MARK = "▁"  # stands for a space in pieces
 UNIT = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 BASE = np.uint64(0x9E3779B97F4A7C15)
+LONG = 24  # characters from which a unit is solved by itself
+KEPT = 400_000  # solved units that a worker keeps
 
 
 @dataclass
@@ -49,6 +51,19 @@ class Pieces:
     def scores(self) -> np.ndarray:
         return -np.log(np.arange(len(self.texts)) + 1.0)
 
+    @cached_property
+    def costs(self) -> list[float]:
+        return self.scores.tolist()
+
+    @cached_property
+    def longest(self) -> int:
+        return max(map(len, self.ids))
+
+    @cached_property
+    def lexicon(self) -> Lexicon:
+        """The units that this worker has solved so far, in all its tasks."""
+        return Lexicon(self)
+
     @cached_property
     def byte_ids(self) -> list[int]:
         own = {self.texts[i]: i for i in range(len(self.texts)) if self.is_byte[i]}
@@ -77,7 +92,7 @@ class Pieces:
 
     def edges(self, unit: str, end: int) -> list[tuple[int, float, int]]:
         """(start, score, id) of every piece that ends at a place of the unit; id -1 spells a character in bytes."""
-        found = [(i, float(self.scores[k]), k) for i in range(max(end - max(self.by_length), 0), end) if (k := self.ids.get(unit[i:end])) is not None]
+        found = [(i, self.costs[k], k) for i in range(max(end - self.longest, 0), end) if (k := self.ids.get(unit[i:end])) is not None]
         return found if any(i == end - 1 for i, _, _ in found) else [*found, (end - 1, self.spelled(unit[end - 1]), -1)]
 
 
@@ -98,10 +113,8 @@ def n_best(unit: str, pieces: Pieces, n: int) -> list[tuple[float, list[int]]]:
     in order of their scores and nothing else is explored to the end.
     """
     best = [0.0] + [-np.inf] * len(unit)
-    edges: list[list[tuple[int, float, int]]] = [[]]
     for end in range(1, len(unit) + 1):
-        edges.append(pieces.edges(unit, end))
-        best[end] = max(best[start] + score for start, score, _ in edges[end])
+        best[end] = max(best[start] + score for start, score, _ in pieces.edges(unit, end))
     found, queue, order = [], [(-best[-1], 0, len(unit), 0.0, None)], 1
     while queue and len(found) < n:
         _, _, at, score, suffix = heapq.heappop(queue)
@@ -112,7 +125,7 @@ def n_best(unit: str, pieces: Pieces, n: int) -> list[tuple[float, list[int]]]:
                 ids += [piece] if piece >= 0 else [pieces.byte_ids[b] for b in unit[place].encode("utf-8", "replace")]
             found.append((score, ids))
             continue
-        for start, own, piece in edges[at]:
+        for start, own, piece in pieces.edges(unit, at):
             heapq.heappush(queue, (-(best[start] + own + score), order, start, own + score, ((piece, start), suffix)))
             order += 1
     return found
@@ -142,6 +155,14 @@ def best_units(units: list[str], pieces: Pieces) -> Solved:
     lengths = np.fromiter(map(len, units), np.int64, len(units))
     for size in np.unique(lengths).tolist():
         rows = np.flatnonzero(lengths == size)
+        if size > LONG:  # as many passes as characters would cost more than the plain search
+            for k in rows.tolist():
+                ways = n_best(units[k], pieces, 2)
+                found.append(np.array(ways[0][1], np.int32))
+                begin[k], count[k], filled = filled, len(found[-1]), filled + len(found[-1])
+                score[k] = ways[0][0]
+                gap[k] = max(ways[0][0] - ways[1][0], 0.0) if len(ways) > 1 else np.inf
+            continue
         codes = np.frombuffer("".join([units[r] for r in rows.tolist()]).encode("utf-32-le", "surrogatepass"), "<u4").reshape(-1, size)
         hashes = prefix_hashes(codes.astype(np.uint64))
         first, second = np.full((2, size + 1, len(rows)), -np.inf)
@@ -203,7 +224,32 @@ def decode(ids: list[int], pieces: Pieces) -> str:
     return b"".join(map(pieces.raw.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
-def encode_slice(texts: list[str], pieces: Pieces, n: int) -> Iterator[tuple[list[np.ndarray], list[float]]]:
+class Lexicon:
+    """The units that a worker has solved, kept from slice to slice."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+        self.clear()
+
+    def clear(self) -> None:
+        self.at: dict[str, int] = {}
+        self.solved = best_units([], self.pieces)
+        self.others: dict[int, list[tuple[float, list[int]]]] = {}
+
+    def numbers(self, units: list[str]) -> np.ndarray:
+        """The units' numbers among the solved ones; new ones are solved first, together."""
+        if len(self.at) > KEPT:
+            self.clear()
+        new = [u for u in units if u not in self.at]
+        if new:
+            self.at.update(zip(new, range(len(self.at), len(self.at) + len(new)), strict=True))
+            old, own = self.solved, best_units(new, self.pieces)
+            own.starts += len(old.ids)
+            self.solved = Solved(*(np.concatenate([getattr(old, c), getattr(own, c)]) for c in ("ids", "starts", "counts", "scores", "gaps")))
+        return np.fromiter(map(self.at.__getitem__, units), np.int64, len(units))
+
+
+def encode_slice(texts: list[str], known: Lexicon, n: int) -> Iterator[tuple[list[np.ndarray], list[float]]]:
     """Ids and scores of the n best segmentations of each text, best first.
 
     No piece reaches over the start of a word or over a line break, so a
@@ -213,10 +259,8 @@ def encode_slice(texts: list[str], pieces: Pieces, n: int) -> Iterator[tuple[lis
     """
     split = [UNIT.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
     number, units = pd.factorize(np.array([u for own in split for u in own], dtype=object))
-    units = list(units)
-    solved = best_units(units, pieces)
-    gap = solved.gaps
-    options: dict[int, list[tuple[float, list[int]]]] = {}
+    number = known.numbers(list(units))[number]
+    solved, gap = known.solved, known.solved.gaps
     at = 0
     for own in split:
         here = number[at:at + len(own)]
@@ -230,9 +274,9 @@ def encode_slice(texts: list[str], pieces: Pieces, n: int) -> Iterator[tuple[lis
         for place in close.tolist():
             unit = int(here[place])
             if np.isfinite(gap[unit]):
-                if unit not in options:
-                    options[unit] = other_cuts(units[unit], solved.joined(here[place:place + 1]).tolist(), pieces, n)
-                more = [(a + b, {**cuts, place: ids}) for a, cuts in choices for b, ids in options[unit]]
+                if unit not in known.others:
+                    known.others[unit] = other_cuts(own[place], solved.joined(here[place:place + 1]).tolist(), known.pieces, n)
+                more = [(a + b, {**cuts, place: ids}) for a, cuts in choices for b, ids in known.others[unit]]
                 choices = heapq.nlargest(n, choices + more, key=itemgetter(0))
         best, total = solved.joined(here), float(solved.scores[here].sum())
         ends = solved.counts[here].cumsum()
@@ -268,16 +312,16 @@ def encode_documents(docs: DataFrame, model_file: str, n: int = 3) -> DataFrame:
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = shared.value
-        for frame in slices(frames, "text", 4_000_000):
+        known = pieces.lexicon
+        for frame in slices(frames, "text", 3_000_000):
             texts = [t or "" for t in frame["text"]]
             rows = [(found[0], len(found[0]), found[1:], scores, decode(found[0].tolist(), pieces) == text)
-                    for text, (found, scores) in zip(texts, encode_slice(texts, pieces, n), strict=True)]
+                    for text, (found, scores) in zip(texts, encode_slice(texts, known, n), strict=True)]
             out = pd.DataFrame(rows, columns=["pieces", "n_pieces", "more_pieces", "scores", "exact"])
             out.insert(0, "doc_id", frame["doc_id"])
             yield out
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, pieces array<int>, n_pieces long, more_pieces array<array<int>>, scores array<double>, exact boolean")
+    return map_texts(docs.select("doc_id", "text"), run, "pieces array<int>, n_pieces long, more_pieces array<array<int>>, scores array<double>, exact boolean")
 
 
 def default_model() -> str:

@@ -1,9 +1,12 @@
 import math
 import os
+import random
+import time
 
 import pytest
 
 from ledgerflow.llm import pages, pieces
+from tests.llm.conftest import filler
 
 PAGE = """<html><head><title>no</title><script>var a = "</p>";</script></head><body><nav><ul><li><a href=/>Home</a></li></ul></nav>
 <div class="ad">Buy now.</div><article><h1>A &amp; B</h1><p><b>First&nbsp;line<br>goes   on.<p>Second &lt;b&gt; line.</p>
@@ -70,7 +73,7 @@ def all_scores(text, model):
 
 def test_n_best_equal_all_segmentations_and_decoding_each_gives_the_text_back(model):
     texts = ["the cat", "hello ñ", "a", " x\n b", "日𝄞 ab", "aa aa aa", "\t\r"]
-    for text, (found, scores) in zip(texts, pieces.encode_slice(texts, model, 4), strict=True):
+    for text, (found, scores) in zip(texts, pieces.encode_slice(texts, pieces.Lexicon(model), 4), strict=True):
         want = all_scores(text, model)[:4]
         assert len(scores) == len(want) and all(math.isclose(a, b, rel_tol=1e-9) for a, b in zip(scores, want))
         assert len({tuple(ids.tolist()) for ids in found}) == len(found) == len(scores)
@@ -87,3 +90,21 @@ def test_encoding_of_odd_documents(docs, rows, no_docs):
     assert got[60].more_pieces == [] and all(len(r.more_pieces) == len(r.scores) - 1 for r in got.values())
     assert len(got[5].more_pieces) == 2 and got[5].pieces not in got[5].more_pieces
     assert pieces.encode_documents(no_docs, file).count() == 0
+
+
+def test_long_texts_without_spaces_and_known_units(model, monkeypatch):
+    rng = random.Random(8)
+    long = "".join(rng.choices("的一是在不了有和人这中大为上个国我以要他時来用们生到作地于出就分对成会可主发年动", k=150_000))
+    known = pieces.Lexicon(model)
+    started = time.process_time()
+    (found, scores), = pieces.encode_slice([long], known, 2)
+    assert time.process_time() - started < 20
+    assert pieces.decode(found[0].tolist(), model) == pieces.decode(found[1].tolist(), model) == long
+    assert scores[0] >= scores[1]
+    texts = [filler(k, 30) + "abcdefghij" * (k % 3 * 4) for k in range(20)]
+    plain = lambda rows: [([ids.tolist() for ids in found], [round(s, 6) for s in scores]) for found, scores in rows]
+    want = plain(pieces.encode_slice(texts, pieces.Lexicon(model), 3))
+    monkeypatch.setattr(pieces, "LONG", 5)  # units solved one by one give the same
+    assert plain(pieces.encode_slice(texts, pieces.Lexicon(model), 3)) == want
+    monkeypatch.setattr(pieces, "KEPT", 10)
+    assert [plain(pieces.encode_slice([t], known, 3))[0] for t in texts] == want
