@@ -21,11 +21,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows written once as Parquet to the session's shared checkpoint folder.
 
     Cuts the lineage: later steps read the files, so a lost executor never
-    repeats the work behind them. Only a session that names no checkpoint
-    folder (a local run) gets a temporary one.
+    repeats the work behind them. A local run that names no checkpoint folder
+    gets a temporary one; on a cluster that is an error.
     """
     spark = df.sparkSession
-    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+    if spark.sparkContext.master.split("[")[0] == "local" and not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     path = run_dir(spark, name)
     df.write.parquet(path)

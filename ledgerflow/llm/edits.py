@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import read_table, slices
 
-KINDS = 64
+KINDS = 256  # one for each ASCII character; all others share the upper half
 PERIOD = 1 << 14
 PER_OCTAVE = 16
 BAND = 4
-SYMBOLS = np.frombuffer(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ-_", dtype=np.uint8)
 
 
 @cache
@@ -83,15 +82,17 @@ def walks(texts: list[str]) -> list[np.ndarray]:
     lengths = np.array([len(t) for t in texts], dtype=np.int64)
     starts = np.concatenate([[0], lengths.cumsum()])
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    kinds = ((points * np.uint32(2654435761)) >> np.uint32(26)).astype(np.uint8)
+    kinds = np.where(points < 128, points, 128 + (points * np.uint32(2654435761) >> np.uint32(25))).astype(np.uint8)
     left = walk_ends(kinds, starts[:-1], lengths)
     return [np.repeat(kinds[a:b], np.diff(left[a:b], prepend=0)) for a, b in zip(starts[:-1], starts[1:])]
 
 
 def fingerprint(walk: np.ndarray) -> str:
-    """One symbol for each sampled step of a walk."""
+    """Two hex digits for each sampled step of a walk, then a digest of all steps: only equal walks have equal ones."""
+    if not len(walk):
+        return ""
     steps = samples(max(len(walk), 16).bit_length() + 1)
-    return SYMBOLS[walk[steps[:np.searchsorted(steps, len(walk))]]].tobytes().decode("ascii")
+    return f"{walk[steps[:np.searchsorted(steps, len(walk))]].tobytes().hex()}-{hashlib.blake2b(walk.tobytes(), digest_size=8).hexdigest()}"
 
 
 def fingerprints(texts: list[str]) -> list[str]:
@@ -110,6 +111,7 @@ def share_band(a: str, b: str) -> bool:
 
     Only such pairs are candidates in a search; ``likeness`` verifies them.
     """
+    a, b = (bytes.fromhex(mark.partition("-")[0]) for mark in (a, b))
     low = max(min(len(a), len(b)) // BAND * BAND - 2 * PER_OCTAVE, 0)
     return a == b or any(len(a[i:i + BAND]) == BAND and a[i:i + BAND] == b[i:i + BAND] for i in range(low, min(len(a), len(b)), BAND))
 

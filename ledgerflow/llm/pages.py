@@ -27,9 +27,11 @@ BLOCKS = set("address article aside blockquote body dd details dialog div dl dt
              "h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 # A new element of these kinds ends an open one of the same kind.
 SIBLINGS = {"li", "p", "dd", "dt", "td", "th", "tr"}
-TAG = re.compile(rf"<!--(.*?)(?:-->|\Z)|<({SILENT})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\2\s*>|\Z)"
-                 r"|<title\b[^>]*>.*?(?:</title\s*>|(?=</head\b|<body\b)|\Z)"
-                 r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+# What follows a tag's name. Like a quoted value, a tag that is never closed takes the rest of the page, so no part of it is searched twice.
+REST = r"(?:[^>=]++|=\s*+\"[^\"]*+(?:\"|\Z)|=\s*+'[^']*+(?:'|\Z)|=)*+"
+TAG = re.compile(rf"<!--(.*?)(?:-->|\Z)|<({SILENT})\b{REST}(?:>|\Z).*?(?:</\2\s*>|\Z)"
+                 r"|<title\b[^>]*+(?:>|\Z).*?(?:</title\s*>|(?=</head\b|<body\b)|\Z)"
+                 rf"|<(/?)([a-zA-Z][a-zA-Z0-9]*)({REST})(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 PART = re.compile(r"[a-z]+")
 

@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import fold, labelled_windows, read_table, sampled_labels
+from ledgerflow.llm.common import fold, labelled_windows, map_texts, read_table, sampled_labels
 
 BLOCK = 1024
 SAMPLE = 512
@@ -120,7 +120,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             score = model.score(sizes.reshape(-1, 3))
             yield pd.DataFrame({"doc_id": frame["doc_id"], "score": score, "predicted": (score >= 0.5).astype("int32")})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, score double, predicted int")
+    return map_texts(docs.select("doc_id", "text"), run, "score double, predicted int")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

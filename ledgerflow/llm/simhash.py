@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import read_table, stored
+from ledgerflow.llm.common import map_texts, read_table, stored
 
 SEED = 42
 BITS = 64
@@ -40,7 +40,7 @@ def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
             codes = np.array([fingerprint(t, words) for t in frame["text"]], dtype=np.uint64)
             yield pd.DataFrame({"doc_id": frame["doc_id"], "code": codes.view(np.int64)})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, code long")
+    return map_texts(docs.select("doc_id", "text"), run, "code long")
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:

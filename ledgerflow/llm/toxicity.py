@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import labelled_windows, read_table, sampled_labels
+from ledgerflow.llm.common import labelled_windows, map_texts, read_table, sampled_labels
 
 GRADES = 4
 STEMS = range(4, 9)
@@ -168,7 +168,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                                 "score": 1 - chances[:, 0], "severity": chances @ np.arange(GRADES),
                                 "grade": chances.argmax(axis=1).astype("int32")})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, toxic int, score double, severity double, grade int")
+    return map_texts(docs.select("doc_id", "text"), run, "toxic int, score double, severity double, grade int")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

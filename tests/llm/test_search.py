@@ -122,7 +122,7 @@ def test_likeness_sees_edits_between_the_samples_of_a_long_text():
     text = filler(7, 20_000)
     edited = [text[:at] + "#" * 300 + text[at + 300:] for at in range(60_000, 80_000, 1000)]
     own, *others = edits.walks([text, *edited])
-    assert any(edits.fingerprint(own) == edits.fingerprint(walk) for walk in others)
+    assert len({edits.fingerprint(walk) for walk in (own, *others)}) == len(others) + 1  # even where no sampled step differs
     assert all(0.3 < edits.likeness(own, walk) < 1 for walk in others) and edits.likeness(own, own) == 1
 
 
@@ -138,3 +138,10 @@ def test_edit_fingerprints(docs, rows, no_docs):
     long = [r for r in got.values() if r.n_chars > 100]
     assert got[63].fingerprint == got[5].fingerprint and min(r.near_edited for r in long) > 0.6
     assert edits.fingerprint_edits(no_docs).count() == 0
+
+
+def test_edit_fingerprints_tell_all_ascii_characters_apart():
+    texts = [chr(c) * 50 for c in range(128)]
+    assert len(set(edits.fingerprints(texts))) == 128
+    zero, g = edits.walks(["0" * 50, "g" * 50])
+    assert edits.likeness(zero, g) == 0

@@ -108,3 +108,10 @@ def test_long_texts_without_spaces_and_known_units(model, monkeypatch):
     assert plain(pieces.encode_slice(texts, pieces.Lexicon(model), 3)) == want
     monkeypatch.setattr(pieces, "KEPT", 10)
     assert [plain(pieces.encode_slice([t], known, 3))[0] for t in texts] == want
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a title='", "<title ", "<div class=\"x", "<!x "])
+def test_pages_of_unclosed_tags_take_linear_time(part):
+    started = time.process_time()
+    pages.leaf_blocks("<p>Text before.</p>" + part * (1_000_000 // len(part)))
+    assert time.process_time() - started < 1
