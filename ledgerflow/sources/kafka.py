@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.codec import long_to_bytes
 
@@ -54,3 +55,25 @@ def keyed_records(df: DataFrame, key: str, value: Column, record_id: Column | No
 def keyed_long_records(df: DataFrame, key: str, total: str) -> DataFrame:
     """A keyed 64-bit total as a Kafka record: 8-byte big-endian value."""
     return keyed_records(df, key, long_to_bytes(F.col(total)))
+
+
+def writer_options(servers: str, checkpoint: str | None = None, **options: str) -> dict[str, str]:
+    """Options of a Kafka sink: full acknowledgement and retries that write nothing twice.
+
+    ``options`` are passed on as they are and win over these. A stream also needs its checkpoint.
+    """
+    own = {"kafka.bootstrap.servers": servers, "kafka.acks": "all", "kafka.enable.idempotence": "true", "kafka.retries": "3"}
+    return own | ({"checkpointLocation": checkpoint} if checkpoint else {}) | options
+
+
+def write_topic(records: DataFrame, servers: str, topic: str, checkpoint: str | None = None, **options: str) -> StreamingQuery | None:
+    """Publish keyed records to a topic; for streaming records, the running query.
+
+    The sink may repeat records after a failure. Readers drop the copies by
+    the record id in the header.
+    """
+    settings = writer_options(servers, checkpoint, topic=topic, **options)
+    if records.isStreaming:
+        return records.writeStream.format("kafka").options(**settings).start()
+    records.write.format("kafka").options(**settings).save()
+    return None

@@ -3,7 +3,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codec import bytes_to_long
-from ledgerflow.sources.kafka import as_landed, keyed_long_records, keyed_records
+from ledgerflow.sources.kafka import as_landed, keyed_long_records, keyed_records, writer_options
 
 
 def test_topic_rows_become_a_landed_table(spark):
@@ -21,3 +21,9 @@ def test_records_for_a_keyed_sink(spark):
     assert (rec.k, rec.v) == ("a", -5)
     with_header = keyed_records(df, "key", F.lit("x"), F.col("record_id")).first()
     assert bytes(with_header.headers[0].value) == b"11"
+
+
+def test_writer_asks_for_full_acknowledgement_and_idempotent_retries():
+    options = writer_options("host:9092", "/shared/checkpoint", topic="balances", **{"kafka.retries": "9"})
+    assert options == {"kafka.bootstrap.servers": "host:9092", "kafka.acks": "all", "kafka.enable.idempotence": "true",
+                       "kafka.retries": "9", "checkpointLocation": "/shared/checkpoint", "topic": "balances"}
