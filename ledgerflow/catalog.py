@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import balances, enrichment, erasure, quality, topics, transactions, users, words
+from ledgerflow.plans import balances, enrichment, erasure, feed, fields, quality, restatement, topics, transactions, users, words
 from ledgerflow.streaming import balances as stream_balances
 from ledgerflow.streaming import enrichment as stream_enrichment
-from ledgerflow.streaming import replays
+from ledgerflow.streaming import figures, replays
 from ledgerflow.streaming import topics as stream_topics
 from ledgerflow.streaming import users as stream_users
 from ledgerflow.streaming import words as stream_words
@@ -36,9 +36,13 @@ NAMES = {
                  "transactions_enriched_asof", "enrich_job"],
     quality: ["redelivered_records"],
     topics: ["topic_ingest", "topic_gaps", "balance_takeover", "topics_job"],
+    feed: ["topics_feed"],
+    fields: ["transactions_schema"],
+    restatement: ["balance_restated"],
     erasure: ["enrich_erasure", "topic_erasure"],
     stream_topics: ["topics_stream"],
     replays: ["balance_stream_restart", "enrich_stream_replay"],
+    figures: ["streams_observed"],
     stream_balances: ["balance_stream", "balance_stream_totals"],
     stream_enrichment: ["enrich_stream"],
     stream_users: ["user_table_stream"],

@@ -7,7 +7,7 @@ from ledgerflow.sources import tables
 
 def test_catalog_names_every_query_once():
     names = [n for ns in catalog.NAMES.values() for n in ns]
-    assert len(names) == len(set(names)) == len(catalog.queries()) == 71
+    assert len(names) == len(set(names)) == len(catalog.queries()) == 75
 
 
 def test_command_line_publishes_a_result(spark, small_dir, scratch):
