@@ -14,36 +14,48 @@ from ledgerflow.llm.common import read_table, stored
 
 
 class SortedLists:
-    """A block of vectors with one list for each dimension, sorted by component."""
+    """A block of vectors with one list for each dimension, sorted by component.
+
+    ``read`` counts the list entries that searches have read so far.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors, self.lists = ids, vectors, np.sort(vectors, axis=0)
+        self.ids, self.vectors, self.read = ids, vectors, 0
+        order = np.argsort(vectors, axis=0, kind="stable")
+        self.lists = np.take_along_axis(vectors, order, axis=0)
+        self.places = np.empty(vectors.shape, dtype=np.int32)
+        np.put_along_axis(self.places, order, np.arange(len(ids), dtype=np.int32)[:, None], axis=0)
 
     def best(self, query: np.ndarray, k: int, own: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and scores of every vector that can be among the k best for a query, its own id aside.
 
         Each list is read from the end that favours the query, to a depth that
-        grows fourfold. What has been read of a vector is what lies at or
-        before the entry just read. Elsewhere its lower bound takes the list's
-        worst entry, its upper bound the entry just read. Whoever's upper bound is
-        below the k-th best lower bound is out; reading stops when k are left
-        or the lists end, where both bounds are the score. Ties at the limit stay in.
+        grows fourfold. A vector's partial score adds up the entries read of
+        it. For the others its lower bound takes the list's worst entry, its upper
+        bound the entry just read. Whoever's upper bound is below the k-th best
+        lower bound is out, and no more is read of it. Reading stops when k are left or
+        the lists end; only those left get their full score. Ties at the limit stay in.
         """
         n = len(self.ids)
         left = np.flatnonzero(self.ids != own)
-        parts = self.vectors[left] * query
         worst = np.where(query > 0, self.lists[0], self.lists[-1]) * query
-        depth = max(n // 16, 1)
+        place = np.where(query > 0, n - 1 - self.places[left], self.places[left])
+        parts = np.zeros(place.shape, dtype=np.int64)
+        before, depth = 0, max(n // 16, 1)
         while len(left) > k:
+            news = (place >= before) & (place < depth)
+            self.read += int(np.count_nonzero(news))
+            np.multiply(self.vectors[left], query, out=parts, where=news)
             just_read = np.where(query > 0, self.lists[n - depth], self.lists[depth - 1]) * query
-            upper = np.maximum(parts, just_read).sum(axis=1)
-            lower = np.where(parts >= just_read, parts, worst).sum(axis=1)
+            unread = place >= depth
+            upper = np.where(unread, just_read, parts).sum(axis=1)
+            lower = np.where(unread, worst, parts).sum(axis=1)
             stay = upper >= np.partition(lower, len(lower) - k)[len(lower) - k]
-            left, parts = left[stay], parts[stay]
+            left, parts, place = left[stay], parts[stay], place[stay]
             if depth == n:
                 break
-            depth = min(4 * depth, n)
-        return left, parts.sum(axis=1)
+            before, depth = depth, min(4 * depth, n)
+        return left, self.vectors[left] @ query
 
 
 def usable(vector: Column) -> Column:

@@ -64,8 +64,8 @@ def evidence(text: str | None, automaton: ahocorasick.Automaton | None) -> float
     return sum(dict(found for _, found in automaton.iter(plain(text))).values()) if automaton else 0.0
 
 
-def telling_features(texts: list[str], toxic: np.ndarray, most: int, least_docs: int = 4) -> dict[str, float]:
-    """Up to ``most`` features that lean clearly to toxic documents, with their log-odds.
+def telling_features(texts: list[str], toxic: np.ndarray, least_docs: int = 4) -> dict[str, float]:
+    """All features that lean clearly to toxic documents, with their log-odds.
 
     A stem and a longer form found in the same documents say the same; the shorter one stays.
     """
@@ -85,8 +85,6 @@ def telling_features(texts: list[str], toxic: np.ndarray, most: int, least_docs:
         same = any(f" {stem[:k]}" in kept and odds[f" {stem[:k]}"][2] <= 1.5 * odds[feature][2] for k in STEMS if k <= len(stem))
         if not same:
             kept[feature] = odds[feature][1]
-        if len(kept) == most:
-            break
     return kept
 
 
@@ -100,7 +98,7 @@ def severity_grades(texts: list[str], toxic: np.ndarray, marks: dict[str, float]
     return np.where(toxic == 1, 1 + (hits > 1) + (hits > 4), 0)
 
 
-def fit_toxicity(texts: list[str], toxic: np.ndarray, most: int = 4000, rounds: int = 400, ridge: float = 0.15, shares: tuple[float, float] | None = None) -> ToxicityModel:
+def fit_toxicity(texts: list[str], toxic: np.ndarray, rounds: int = 400, ridge: float = 0.15, shares: tuple[float, float] | None = None) -> ToxicityModel:
     """Fit shared weights and ordered thresholds by gradient steps on the penalised likelihood.
 
     ``shares`` are how much the documents that are not toxic and the toxic ones
@@ -108,7 +106,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, most: int = 4000, rounds:
     Without documents of both kinds no feature is telling, and no text is toxic.
     """
     toxic = np.asarray(toxic, dtype=int)
-    marks = telling_features(texts, toxic, most) if 0 < toxic.sum() < len(toxic) else {}
+    marks = telling_features(texts, toxic) if 0 < toxic.sum() < len(toxic) else {}
     if not marks:
         return ToxicityModel({}, np.array([8.0, 9.0, 10.0]))
     grades = severity_grades(texts, toxic, marks)

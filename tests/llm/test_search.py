@@ -73,6 +73,19 @@ def test_notices_need_their_own_words_and_versions(spark):
     assert got == {1: "", 2: "", 3: "gpl", 4: "", 5: "mpl-2.0", 6: "mit", 7: "gpl,gpl-3.0", 8: "cc-by,cc-by-sa"}
 
 
+def test_sorted_lists_are_read_only_as_far_as_needed():
+    rng = np.random.default_rng(3)
+    lengths = rng.pareto(1, 2000).clip(0, 1000)  # a few long vectors lead every list
+    vectors = (100 * lengths[:, None] * rng.uniform(0.5, 1, (2000, 6))).astype(np.int64)
+    lists = topk.SortedLists(np.arange(2000), vectors)
+    for own in range(0, 2000, 100):
+        at, score = lists.best(vectors[own], 10, own)
+        full = vectors @ vectors[own]
+        full[own] = np.iinfo(np.int64).min
+        assert sorted(score)[-10:] == sorted(full)[-10:] and (score == full[at]).all()
+    assert 0 < lists.read < 20 * vectors.size / 4
+
+
 def test_top_products_equal_brute_force(spark):
     draw = random.Random(4)
     vectors = {i: [draw.choice([-0.5, 0.0, 0.25, draw.uniform(-1, 1)]) for _ in range(8)] for i in range(300)}
