@@ -21,40 +21,33 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors, self.read = ids, vectors, 0
-        order = np.argsort(vectors, axis=0, kind="stable")
-        self.lists = np.take_along_axis(vectors, order, axis=0)
-        self.places = np.empty(vectors.shape, dtype=np.int32)
-        np.put_along_axis(self.places, order, np.arange(len(ids), dtype=np.int32)[:, None], axis=0)
+        self.order = np.argsort(vectors, axis=0, kind="stable")
+        self.lists = np.take_along_axis(vectors, self.order, axis=0)
 
     def best(self, query: np.ndarray, k: int, own: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and scores of every vector that can be among the k best for a query, its own id aside.
 
-        Each list is read from the end that favours the query, to a depth that
-        grows fourfold. A vector's partial score adds up the entries read of
-        it. For the others its lower bound takes the list's worst entry, its upper
-        bound the entry just read. Whoever's upper bound is below the k-th best
-        lower bound is out, and no more is read of it. Reading stops when k are left or
-        the lists end; only those left get their full score. Ties at the limit stay in.
+        Each list is read from the end that favours the query, to depths that
+        grow fourfold. A vector's bounds add up the entries read of it; for the
+        others the lower bound takes the list's worst entry, the upper bound the
+        entry just read. Whoever's upper bound is below the k-th best lower bound is out.
+        Reading stops when k are left or an eighth of the lists is read, as full scores
+        then cost less than reading on; those left get theirs. Ties at the limit stay in.
         """
-        n = len(self.ids)
-        left = np.flatnonzero(self.ids != own)
-        worst = np.where(query > 0, self.lists[0], self.lists[-1]) * query
-        place = np.where(query > 0, n - 1 - self.places[left], self.places[left])
-        parts = np.zeros(place.shape, dtype=np.int64)
-        before, depth = 0, max(n // 16, 1)
-        while len(left) > k:
-            news = (place >= before) & (place < depth)
-            self.read += int(np.count_nonzero(news))
-            np.multiply(self.vectors[left], query, out=parts, where=news)
-            just_read = np.where(query > 0, self.lists[n - depth], self.lists[depth - 1]) * query
-            unread = place >= depth
-            upper = np.where(unread, just_read, parts).sum(axis=1)
-            lower = np.where(unread, worst, parts).sum(axis=1)
-            stay = upper >= np.partition(lower, len(lower) - k)[len(lower) - k]
-            left, parts, place = left[stay], parts[stay], place[stay]
-            if depth == n:
-                break
-            before, depth = depth, min(4 * depth, n)
+        n, dims = self.vectors.shape
+        left = others = np.flatnonzero(self.ids != own)
+        depth = max(n // 32, 1)
+        while len(left) > k and 8 * depth <= n:
+            steps = np.arange(depth)[:, None]
+            at = np.where(query > 0, n - 1 - steps, steps), np.arange(dims)
+            vector, part = self.order[at].ravel(), self.lists[at] * query
+            worst = np.where(query > 0, self.lists[0], self.lists[-1]) * query
+            lower, upper = np.full(n, worst.sum()), np.full(n, part[-1].sum())
+            np.add.at(lower, vector, (part - worst).ravel())
+            np.add.at(upper, vector, (part - part[-1]).ravel())
+            self.read += part.size
+            left = others[upper[others] >= np.partition(lower[others], len(others) - k)[len(others) - k]]
+            depth *= 4
         return left, self.vectors[left] @ query
 
 
