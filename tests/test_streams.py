@@ -8,6 +8,7 @@ from ledgerflow.sources import tables
 from ledgerflow.sources.landed import stream_landed
 from ledgerflow.streaming import balances as sb
 from ledgerflow.streaming import enrichment as se
+from ledgerflow.streaming import runner, state
 from ledgerflow.streaming import users as su
 from ledgerflow.streaming import words as sw
 from tests.support import T0, assert_same_rows, at, duck, publish, stage_slices, write_landed
@@ -181,3 +182,34 @@ def test_streams_keep_balances_and_users_in_their_checkpoints(spark, scratch):
         (2, "Purchase=p,UserInfo=[b]"), (3, "Purchase=q,UserInfo=null"), (4, "Purchase=r,UserInfo=[a]"),
         (5, "Purchase=s,UserInfo=[]"), (6, "Purchase=t,UserInfo=[a2]")}
     assert kept_keys(spark, f"{scratch}/users") == {"ann", "cy"}
+
+
+def test_many_accounts_share_the_stream_state(spark, scratch):
+    """Each state entry costs a call into Python, so their number must not follow the accounts."""
+    accounts = range(2 * state.SHARED)
+    write_landed(spark, f"{scratch}/in1", "bank_transactions", [(i, at(i), f"a{i}", f'{{"amount": {i}}}') for i in accounts])
+    write_landed(spark, f"{scratch}/in2", "bank_transactions", [(len(accounts) + i, at(0), f"a{i}", '{"amount": 1}') for i in accounts])
+    for run in (1, 2):
+        txns = stream_landed(spark, f"{scratch}/in[1-{run}]/bank_transactions.parquet", "bank_transactions")
+        sb.start_balance_stream(txns, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    assert {(r.record_id, r.balance) for r in sb.read_balances(spark, f"{scratch}/out").collect()} == {
+        (i, i) for i in accounts} | {(len(accounts) + i, i + 1) for i in accounts}
+    assert spark.read.format("statestore").load(f"{scratch}/checkpoint").count() <= state.SHARED
+
+
+def test_rows_reach_the_stream_state_as_one_column(spark, scratch):
+    """Spark builds a pandas column for each key and column, so a user's rows travel as one text and come back whole."""
+    rows = [("ann", state.CHANGE, 2**62 + 1, at(1.000001), 0, 'a "quoted"\n\u00e9', None), ("ann", state.RECORD, 2, at(2), -2**63, None, "r"), ("bob", state.RECORD, 3, at(3), 5, "", None)]
+    schema = "key string, kind int, id long, ts timestamp, amount long, value string, reason string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in")
+    passed = []
+
+    def keep(df, batch_id):
+        passed.extend(tuple(r) for r in df.collect())
+
+    stream = state.with_state_before(spark.readStream.schema(schema).parquet(f"{scratch}/in"), ["key"])
+    query = runner.start(stream.writeStream.foreachBatch(keep), f"{scratch}/checkpoint")
+    query.awaitTermination()
+    calls = [line for line in query._jsq.explainInternal(False).splitlines() if "FlatMapGroupsInPandasWithState" in line]
+    assert calls and all("amount" not in line for line in calls)
+    assert sorted((*r[:3], r[3].timestamp(), *r[4:]) for r in passed) == sorted((*r[:3], r[3].timestamp(), *r[4:]) for r in rows)
