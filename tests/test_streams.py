@@ -1,3 +1,4 @@
+import json
 import os
 
 import pytest
@@ -158,7 +159,8 @@ def test_a_stream_goes_on_after_a_crash_behind_its_last_write(spark, odd_dir, sc
 
 def kept_keys(spark, checkpoint):
     """The keys that the stream's last stateful operator has state for."""
-    return {r.name for r in spark.read.format("statestore").load(checkpoint).selectExpr("key.key AS name").collect()}
+    entries = spark.read.format("statestore").load(checkpoint).selectExpr("value.groupState.kept AS kept").collect()
+    return {name for entry in entries for name, *_ in json.loads(entry.kept)}
 
 
 def test_streams_keep_balances_and_users_in_their_checkpoints(spark, scratch):
@@ -197,6 +199,21 @@ def test_many_accounts_share_the_stream_state(spark, scratch):
     assert spark.read.format("statestore").load(f"{scratch}/checkpoint").count() <= state.SHARED
 
 
+def test_many_users_share_the_stream_state(spark, scratch):
+    users = range(2 * state.SHARED)
+    write_landed(spark, f"{scratch}/in1", "user_changes", [(i, at(i), f"u{i}", f"info{i}") for i in users])
+    write_landed(spark, f"{scratch}/in2", "user_changes", [(len(users) + i, at(9999), f"u{i}", None) for i in users if i % 2])
+    write_landed(spark, f"{scratch}/in1", "user_purchases", [(1, at(0), "u0", "p")])
+    write_landed(spark, f"{scratch}/in2", "user_purchases", [(2 + i, at(10_000), f"u{i}", "p") for i in users])
+    for run in (1, 2):
+        feeds = [stream_landed(spark, f"{scratch}/in[1-{run}]/{t}.parquet", t) for t in ("user_changes", "user_purchases")]
+        se.start_enrich_stream(*feeds, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    assert {(r.purchase_id, r.value) for r in se.read_enriched(spark, f"{scratch}/out").collect()} == {(1, "Purchase=p,UserInfo=[info0]")} | {
+        (2 + i, "Purchase=p,UserInfo=null" if i % 2 else f"Purchase=p,UserInfo=[info{i}]") for i in users}
+    assert kept_keys(spark, f"{scratch}/checkpoint") == {f"u{i}" for i in users if i % 2 == 0}
+    assert spark.read.format("statestore").load(f"{scratch}/checkpoint").count() <= state.SHARED
+
+
 def test_rows_reach_the_stream_state_as_one_column(spark, scratch):
     """Spark builds a pandas column for each key and column, so a user's rows travel as one text and come back whole."""
     rows = [("ann", state.CHANGE, 2**62 + 1, at(1.000001), 0, 'a "quoted"\n\u00e9', None), ("ann", state.RECORD, 2, at(2), -2**63, None, "r"), ("bob", state.RECORD, 3, at(3), 5, "", None)]
