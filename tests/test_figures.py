@@ -1,5 +1,6 @@
 import pytest
 
+from ledgerflow.sources import tables
 from ledgerflow.sources.landed import stream_landed
 from ledgerflow.streaming.balances import start_balance_stream
 from ledgerflow.streaming.figures import BatchFigures, read_figures, streams_observed
@@ -40,3 +41,20 @@ def test_a_batch_repeated_after_a_failure_has_its_figures_once(spark, scratch):
         spark.streams.removeListener(figures)
     assert sorted((r.batch_id, r.point, r.records, r.until.second) for r in read_figures(spark, f"{scratch}/figures").collect()) == [
         (0, "balance_feed", 5, 4), (0, "balances", 5, 4)]
+
+
+def test_the_few_rows_of_a_batch_are_written_without_python(spark, monkeypatch, scratch):
+    """A stream of small batches spends much of its time on such writes."""
+    written = []
+    few_rows = tables.few_rows
+
+    def kept(*args):
+        written.append(few_rows(*args))
+        return written[-1]
+
+    monkeypatch.setattr(tables, "few_rows", kept)
+    tables.commit(spark.range(3), f"{scratch}/table", "a/0")
+    figures = tables.few_rows(spark, [("a", 2**62 + 1, None), (None, -1, 7)], "stream STRING, batch_id BIGINT, records BIGINT")
+    assert [tuple(r) for r in figures.collect()] == [("a", 2**62 + 1, None), (None, -1, 7)]
+    assert len(written) == 2 and all("ExistingRDD" not in rows._jdf.queryExecution().toString() for rows in written)
+    assert tables.committed(spark, f"{scratch}/table")[0][:2] == (1, "a/0")
