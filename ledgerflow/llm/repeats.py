@@ -20,7 +20,7 @@ it travels compressed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -117,6 +117,18 @@ def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start, np.diff(np.append(start, len(keys)))
 
 
+def range_numbers(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """The range of each chosen hash. They are the least of their windows, so only mixed anew do they fill all ranges alike."""
+    return (hashes * np.uint64(BASE) >> np.uint64(32)).astype(np.int64) * ranges >> 32
+
+
+def by_range(part: np.ndarray, wanted: np.ndarray, ranges: int) -> list[np.ndarray]:
+    """For each range the wanted rows in it, in order."""
+    rows = np.flatnonzero(wanted)
+    rows = rows[np.argsort(part[rows], kind="stable")]
+    return np.split(rows, np.searchsorted(part[rows], np.arange(1, ranges)))
+
+
 def gram_rows(texts: DataFrame, span: int, ranges: int) -> DataFrame:
     """The chosen places of every slice, packed by range of their hashes.
 
@@ -137,9 +149,9 @@ def gram_rows(texts: DataFrame, span: int, ranges: int) -> DataFrame:
                 known[order[np.repeat(shared, size)]] = True
                 sent = ~known
                 sent[order[start[shared]]] = True
-                part = (hashes >> np.uint64(32)).astype(np.int64) * ranges >> 32
-                rows = [(k, name, hashes[sent & (part == k)].astype(np.uint32).tobytes(), packed(places[sent & (part == k)]), packed(places[known & (part == k)]))
-                        for k in np.unique(part).tolist()]
+                part = range_numbers(hashes, ranges)
+                told, kept = by_range(part, sent, ranges), by_range(part, known, ranges)
+                rows = [(k, name, hashes[told[k]].astype(np.uint32).tobytes(), packed(places[told[k]]), packed(places[kept[k]])) for k in np.unique(part).tolist()]
                 yield pd.DataFrame(rows, columns=["range", "slice", "grams", "places", "known"])
 
     return texts.select("slice", "ids", "ends", "text").mapInPandas(run, "range int, slice long, grams binary, places binary, known binary")
@@ -198,20 +210,22 @@ def front_decoded(packed: bytes, n: int, width: int) -> tuple[np.ndarray, np.nda
     return strings, shared
 
 
-def merged(runs: list[tuple[list[list[int]], list[int]]], width: int) -> tuple[list[int], list[int], list[int]]:
+def merged(runs: list[tuple[Iterable[list[int]], list[int]]], width: int) -> tuple[list[int], list[int], list[int]]:
     """Merge sorted runs of (suffixes as 64-bit words, common prefixes) by a loser tree.
 
     Returns the run and the place in it of every suffix in sorted order, and
     the bytes it shares with the suffix before it. A node keeps its loser and
     the bytes that the loser shares with the winner. Of two suffixes, the one
     that shares more with the last winner is the smaller; only where both share
-    equally much are the following bytes compared.
+    equally much are the following bytes compared. Only the suffix that a run
+    offers is held as a list, so runs may unpack theirs one by one.
     """
     leaves = 1 << max(len(runs) - 1, 0).bit_length()
     words: list[list[int] | None] = [None] * leaves  # the suffix each run offers; None after its last
     shared, at = [0] * leaves, [0] * leaves
-    for k, (own, _) in enumerate(runs):
-        words[k] = own[0] if own else None
+    rests = [iter(own) for own, _ in runs]
+    for k, rest in enumerate(rests):
+        words[k] = next(rest, None)
 
     def play(a: int, b: int) -> tuple[int, int]:
         """Winner and loser; the loser then knows what it shares with the winner."""
@@ -246,12 +260,10 @@ def merged(runs: list[tuple[list[list[int]], list[int]]], width: int) -> tuple[l
         out_run.append(top)
         out_at.append(place)
         out_shared.append(shared[top])
-        own, prefixes = runs[top]
         at[top] = place = place + 1
-        if place < len(own):
-            words[top], shared[top] = own[place], prefixes[place]
-        else:
-            words[top] = None
+        words[top] = next(rests[top], None)
+        if words[top] is not None:
+            shared[top] = runs[top][1][place]
         node = top + leaves >> 1
         while node:
             top, losers[node] = play(top, losers[node])
@@ -338,7 +350,7 @@ def merged_ranges(runs: DataFrame, span: int) -> DataFrame:
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         decoded = [front_decoded(p, n, width) for p, n in zip(frame["packed"], frame["n"], strict=True)]
         heads = np.cumsum(frame["n"].to_numpy()) - frame["n"].to_numpy()
-        which, at, shared = map(np.array, merged([(words_of(s).tolist(), c.tolist()) for s, c in decoded], width))
+        which, at, shared = map(np.array, merged([(map(np.ndarray.tolist, words_of(s)), c.tolist()) for s, c in decoded], width))
         strings, first = np.concatenate([s for s, _ in decoded]), np.frombuffer(b"".join(frame["first"]), np.int64)
         order = heads[which] + at
         edge = np.flatnonzero(np.append(True, shared[1:] < width))

@@ -77,3 +77,16 @@ def test_chosen_places_do_not_depend_on_blocks():
     for low, high in zip(starts, ends):
         for k in range(low, high - 49):
             assert any(k <= p <= k + 34 for p in whole)
+
+
+def test_ranges_of_chosen_places_are_of_like_size():
+    text = np.random.default_rng(4).integers(97, 123, 200_000).astype(np.uint8)
+    _, hashes = repeats.chosen_places(text, np.array([len(text)]), 50)
+    sizes = np.bincount(repeats.range_numbers(hashes, 16), minlength=16)
+    assert len(hashes) > 5000 and sizes.max() < 1.3 * sizes.mean() and sizes.min() > 0.7 * sizes.mean()
+
+
+def test_merge_takes_suffixes_as_they_are_unpacked():
+    runs = [((row for row in ([1], [3], [5])), [0, 7, 7]), ((row for row in ([2], [4])), [0, 7])]
+    which, at, _ = repeats.merged(runs, 8)
+    assert (which, at) == ([0, 1, 0, 1, 0], [0, 0, 1, 1, 2])
