@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,9 +20,11 @@ from ledgerflow.llm.common import map_texts, read_table, slices
 
 MARK = "▁"  # stands for a space in pieces
 UNIT = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
+CUT = "\0"  # where plain texts are cut into units
 BASE = np.uint64(0x9E3779B97F4A7C15)
 LONG = 24  # characters from which a unit is solved by itself
 KEPT = 400_000  # solved units that a worker keeps
+FIRST_BITS = 18  # of a hash; they rule out most strings that are no pieces
 
 
 @dataclass
@@ -75,15 +78,26 @@ class Pieces:
         return [bytes([int(t[3:5], 16)]) if b else t.replace(MARK, " ").encode() for t, b in zip(self.texts, self.is_byte)]
 
     @cached_property
-    def by_length(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """For each length, the hashes of its pieces in order, and their ids."""
+    def by_length(self) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length, the hashes of its pieces in order, their ids, and which first bits any of the hashes has."""
         out = {}
         for n in sorted({len(t) for t in self.ids}):
             own = [t for t in self.ids if len(t) == n]
             codes = np.frombuffer("".join(own).encode("utf-32-le"), "<u4").reshape(-1, n).astype(np.uint64)
             hashes = prefix_hashes(codes)[:, -1]
             order = np.argsort(hashes)
-            out[n] = hashes[order], np.array([self.ids[t] for t in own])[order]
+            some = np.zeros(1 << FIRST_BITS, dtype=bool)
+            some[hashes >> np.uint64(64 - FIRST_BITS)] = True
+            out[n] = hashes[order], np.array([self.ids[t] for t in own])[order], some
+        return out
+
+    @cached_property
+    def of_character(self) -> np.ndarray:
+        """For each code point the id of the piece that is just this character, or -1."""
+        out = np.full(sys.maxunicode + 1, -1, np.int32)
+        for text, i in self.ids.items():
+            if len(text) == 1:
+                out[ord(text)] = i
         return out
 
     def spelled(self, char: str) -> float:
@@ -113,8 +127,9 @@ def n_best(unit: str, pieces: Pieces, n: int) -> list[tuple[float, list[int]]]:
     in order of their scores and nothing else is explored to the end.
     """
     best = [0.0] + [-np.inf] * len(unit)
+    edges = [[], *(pieces.edges(unit, end) for end in range(1, len(unit) + 1))]
     for end in range(1, len(unit) + 1):
-        best[end] = max(best[start] + score for start, score, _ in pieces.edges(unit, end))
+        best[end] = max([best[start] + score for start, score, _ in edges[end]])
     found, queue, order = [], [(-best[-1], 0, len(unit), 0.0, None)], 1
     while queue and len(found) < n:
         _, _, at, score, suffix = heapq.heappop(queue)
@@ -125,7 +140,7 @@ def n_best(unit: str, pieces: Pieces, n: int) -> list[tuple[float, list[int]]]:
                 ids += [piece] if piece >= 0 else [pieces.byte_ids[b] for b in unit[place].encode("utf-8", "replace")]
             found.append((score, ids))
             continue
-        for start, own, piece in pieces.edges(unit, at):
+        for start, own, piece in edges[at]:
             heapq.heappush(queue, (-(best[start] + own + score), order, start, own + score, ((piece, start), suffix)))
             order += 1
     return found
@@ -164,26 +179,26 @@ def best_units(units: list[str], pieces: Pieces) -> Solved:
                 gap[k] = max(ways[0][0] - ways[1][0], 0.0) if len(ways) > 1 else np.inf
             continue
         codes = np.frombuffer("".join([units[r] for r in rows.tolist()]).encode("utf-32-le", "surrogatepass"), "<u4").reshape(-1, size)
-        hashes = prefix_hashes(codes.astype(np.uint64))
+        hashes = np.ascontiguousarray(prefix_hashes(codes.astype(np.uint64)).T)
         first, second = np.full((2, size + 1, len(rows)), -np.inf)
         first[0] = 0
         piece, step = np.full((size + 1, len(rows)), -1, np.int32), np.ones((size + 1, len(rows)), np.int32)
         for end in range(1, size + 1):
-            for n, (known, own) in pieces.by_length.items():
+            for n, (known, own, some) in pieces.by_length.items():
                 if n > end:
                     break
-                factor = np.uint64(pow(int(BASE), n, 1 << 64))
-                wanted = hashes[:, end] - hashes[:, end - n] * factor
-                at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-                hit = known[at] == wanted
                 if n == 1:  # characters without a piece are spelled in bytes
-                    lost = np.flatnonzero(~hit)
-                    cost = np.where(hit, pieces.scores[own[at]], 0.0)
+                    number = pieces.of_character[codes[:, end - 1]]
+                    lost = np.flatnonzero(number < 0)
+                    cost = pieces.scores[number]
                     cost[lost] = [pieces.spelled(chr(c)) for c in codes[lost, end - 1].tolist()]
-                    on, number = np.arange(len(rows)), np.where(hit, own[at], -1)
+                    on = np.arange(len(rows))
                 else:
-                    on = np.flatnonzero(hit)
-                    number = own[at[on]]
+                    wanted = hashes[end] - hashes[end - n] * np.uint64(pow(int(BASE), n, 1 << 64))
+                    on = np.flatnonzero(some[wanted >> np.uint64(64 - FIRST_BITS)])
+                    at = np.minimum(np.searchsorted(known, wanted[on]), len(known) - 1)
+                    hit = known[at] == wanted[on]
+                    on, number = on[hit], own[at[hit]]
                     cost = pieces.scores[number]
                 if len(on):
                     one, two = first[end - n, on] + cost, second[end - n, on] + cost
@@ -237,16 +252,29 @@ class Lexicon:
         self.others: dict[int, list[tuple[float, list[int]]]] = {}
 
     def numbers(self, units: list[str]) -> np.ndarray:
-        """The units' numbers among the solved ones; new ones are solved first, together."""
+        """The units' numbers among the solved ones; new ones are solved first, together. Units may repeat."""
         if len(self.at) > KEPT:
             self.clear()
-        new = [u for u in units if u not in self.at]
+        found = list(map(self.at.get, units))
+        new = list(dict.fromkeys([u for u, k in zip(units, found, strict=True) if k is None]))
         if new:
             self.at.update(zip(new, range(len(self.at), len(self.at) + len(new)), strict=True))
             old, own = self.solved, best_units(new, self.pieces)
             own.starts += len(old.ids)
             self.solved = Solved(*(np.concatenate([getattr(old, c), getattr(own, c)]) for c in ("ids", "starts", "counts", "scores", "gaps")))
-        return np.fromiter(map(self.at.__getitem__, units), np.int64, len(units))
+            found = [self.at[u] if k is None else k for u, k in zip(units, found, strict=True)]
+        return np.array(found, np.int64)
+
+
+def units_of(text: str) -> list[str]:
+    """The words of a text, each with the marks for the spaces before it, and its line breaks."""
+    if not text:
+        return []
+    if "  " in text or text[0] == " " or MARK in text or CUT in text:
+        return UNIT.findall(MARK + text.replace(" ", MARK))
+    # Single spaces only: plain splitting gives the same units much faster.
+    cut = text.replace(" ", CUT + MARK).replace("\n", f"{CUT}\n{CUT}")
+    return list(filter(None, (MARK + cut).split(CUT)))
 
 
 def encode_slice(texts: list[str], known: Lexicon, n: int) -> Iterator[tuple[list[np.ndarray], list[float]]]:
@@ -257,9 +285,8 @@ def encode_slice(texts: list[str], known: Lexicon, n: int) -> Iterator[tuple[lis
     unit is solved once. Only the n - 1 occurrences with the smallest gaps to
     their second best can tell the n best of the text apart; those are searched in full.
     """
-    split = [UNIT.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-    number, units = pd.factorize(np.array([u for own in split for u in own], dtype=object))
-    number = known.numbers(list(units))[number]
+    split = [units_of(t) for t in texts]
+    number = known.numbers([u for own in split for u in own])
     solved, gap = known.solved, known.solved.gaps
     at = 0
     for own in split:

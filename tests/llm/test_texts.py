@@ -115,3 +115,9 @@ def test_pages_of_unclosed_tags_take_linear_time(part):
     started = time.process_time()
     pages.leaf_blocks("<p>Text before.</p>" + part * (1_000_000 // len(part)))
     assert time.process_time() - started < 1
+
+
+def test_plain_splitting_gives_the_same_units_as_the_pattern():
+    mark = pieces.MARK
+    for text in ("", "a", "a b", " a", "a ", "a  b", "a\nb", "a\n\nb c\n", "\na", "a \n b", "\n", " ", f"a{mark}b c", "a\0b c", "a\tb\r\nc"):
+        assert pieces.units_of(text) == (pieces.UNIT.findall(mark + text.replace(" ", mark)) if text else [])
