@@ -76,6 +76,16 @@ def test_language_model_tells_rare_words_apart_after_rare_words(spark):
     assert all(got[100 + k] > got[200 + k] + 2 for k in range(2900, 2920))
 
 
+def test_pairs_travel_packed(spark):
+    # Made-up text: 60,000 different pairs of neighbours, which took 20 bytes each as rows of two hashes and a count.
+    words = [f"word{k}" for k in np.random.default_rng(3).integers(0, 3000, 60_000)]
+    docs = spark.createDataFrame([(i, " ".join(words[i::20])) for i in range(20)], "doc_id long, text string").coalesce(1)
+    pairs = language_model.count_pairs(docs)
+    sizes = pairs.select(sum(F.octet_length(c) for c in pairs.columns if c != "cell").alias("size")).agg(F.sum("size")).first()[0]
+    assert sizes < 8 * 60_000
+    pairs.unpersist()
+
+
 def test_seating_agrees_with_single_customers():
     rng = np.random.default_rng(1)
     single = []
