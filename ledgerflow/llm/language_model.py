@@ -9,13 +9,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from ledgerflow.llm.common import fold, read_table, slices, stored
+from ledgerflow.llm.common import fold, read_table, stored
 
 END = b""
 STRENGTH = 1.0
@@ -93,6 +95,15 @@ def text_words(texts: list[str | None]) -> tuple[np.ndarray, list[int]]:
     return pd.util.hash_array(words, categorize=False).view(np.int64)[codes], [len(text) for text in own]
 
 
+def arrow_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1_000_000) -> Iterator[pd.DataFrame]:
+    """The batches' rows in frames of about ``size`` bytes of a text column; only one frame's texts are Python strings at a time."""
+    for batch in batches:
+        at = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // size
+        starts = np.flatnonzero(np.diff(at, prepend=-1))
+        for start, end in zip(starts, np.append(starts, len(at))[1:], strict=True):
+            yield batch.slice(start, end - start).to_pandas()
+
+
 def dealt_slice(frame: pd.DataFrame, words: np.ndarray, sizes: np.ndarray, parts: int) -> pd.DataFrame:
     """One row for each cell with the pairs of neighbours that some texts have there.
 
@@ -134,20 +145,23 @@ def deal_pairs(docs: DataFrame) -> DataFrame:
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = math.ceil(math.sqrt(n_bytes / CELL + 1.5))
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ("rows", "ids", "flags", "contexts", "words", "pairs", "owners", "k")
+    schema = pa.schema([("cell", pa.int32()), *[(c, pa.binary()) for c in columns]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts: list[pd.DataFrame] = []
         words: list[np.ndarray] = []
         sizes: list[int] = []
 
-        def dealt() -> pd.DataFrame:
+        def dealt() -> pa.RecordBatch:
             whole = np.concatenate(words)
             words.clear()
             out = dealt_slice(pd.concat(texts), whole, np.array(sizes), parts)
             texts.clear()
             sizes.clear()
-            return out
+            return pa.RecordBatch.from_pandas(out, schema, preserve_index=False)
 
-        for frame in slices(frames, "text", 1_000_000):
+        for frame in arrow_slices(batches, "text"):
             own, n = text_words(frame["text"].tolist())
             texts.append(frame[["row", "doc_id", "flags"]])
             words.append(own)
@@ -160,8 +174,7 @@ def deal_pairs(docs: DataFrame) -> DataFrame:
     # Beside a null, pandas would turn ids into floating-point numbers, so a flag tells who has none.
     flags = F.col("train").cast("int") + F.when(F.col("doc_id").isNull(), 0).otherwise(2)
     named = docs.select("row", F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"), "text", flags.alias("flags"))
-    columns = ("rows", "ids", "flags", "contexts", "words", "pairs", "owners", "k")
-    return kept(named.mapInPandas(run, "cell int, " + ", ".join(f"{c} binary" for c in columns)), "cell")
+    return kept(named.mapInArrow(run, "cell int, " + ", ".join(f"{c} binary" for c in columns)), "cell")
 
 
 def count_pairs(docs: DataFrame) -> DataFrame:
